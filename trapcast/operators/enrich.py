@@ -67,16 +67,24 @@ def offset_columns(measures: tuple[str, ...], offsets: tuple[int, ...],
 def widen_readings(readings: DataFrame, measures: tuple[str, ...], offsets: tuple[int, ...],
                    zero_suffix: str = "") -> DataFrame:
     """(station_id, anchor) and one column per (offset, measure) of the reading on
-    ``anchor + offset``. One grouped aggregate over the exploded readings."""
+    ``anchor + offset``.
+
+    Each reading is exploded by the offsets and keyed by the date it serves; one grouped
+    ``collect_list`` gathers at most ``len(offsets)`` readings per key (one per offset, since a
+    station has one reading a day), and a projection spreads them into columns.
+    """
     exploded = readings.select(
         "station_id", "reading_date", *measures,
         F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_offset"),
     ).withColumn("anchor", F.date_sub(F.col("reading_date"), F.col("_offset")))
-    aggs = [
-        F.max(F.when(F.col("_offset") == o, F.col(m))).alias(offset_name(m, o, zero_suffix))
-        for o in offsets for m in measures
-    ]
-    return exploded.groupBy("station_id", "anchor").agg(*aggs)
+    grouped = exploded.groupBy("station_id", "anchor").agg(
+        F.map_from_entries(F.collect_list(F.struct("_offset", F.struct(*measures)))).alias("_by_offset")
+    )
+    return grouped.select(
+        "station_id", "anchor",
+        *[F.try_element_at(F.col("_by_offset"), F.lit(o))[m].alias(offset_name(m, o, zero_suffix))
+          for o in offsets for m in measures],
+    )
 
 
 def join_offsets(obs: DataFrame, readings: DataFrame, measures: tuple[str, ...],

@@ -55,20 +55,34 @@ class ColumnStats:
 def fit_stats(df: DataFrame, features: list[str]) -> ColumnStats:
     """Count, mean and population std of every feature in one pass over ``df``.
 
-    NaN is treated as missing, so it cannot poison a mean.
+    The features are unpivoted to ``(feature, value)`` pairs and grouped by feature, so one
+    small aggregate serves any number of columns; Spark's ``stddev_pop`` merges partial
+    moments, which stays exact for values with a large mean and a small spread. NaN counts as
+    missing, so it cannot poison a mean.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        x = F.when(~F.isnan(x), x)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f).cast("double").alias("v")) for i, f in enumerate(features)
+    ]))
+    long = df.select(pairs.alias("p")).select(
+        F.col("p.i").alias("i"), F.when(~F.isnan(F.col("p.v")), F.col("p.v")).alias("v")
+    )
+    rows = {
+        r["i"]: r for r in long.groupBy("i").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("v").alias("n"),
+            F.avg("v").alias("m"), F.stddev_pop("v").alias("s"),
+        ).collect()
+    }
+    n_rows = int(rows[0]["rows"]) if rows else 0
+
+    def get(i: int, k: str, default):
+        return rows[i][k] if i in rows else default
+
     return ColumnStats(
         features=list(features),
-        n_rows=int(row["__rows"]),
-        n_present={f: int(row[f"n{i}"]) for i, f in enumerate(features)},
-        mean={f: row[f"m{i}"] for i, f in enumerate(features)},
-        std_pop={f: row[f"s{i}"] for i, f in enumerate(features)},
+        n_rows=n_rows,
+        n_present={f: int(get(i, "n", 0)) for i, f in enumerate(features)},
+        mean={f: get(i, "m", None) for i, f in enumerate(features)},
+        std_pop={f: get(i, "s", None) for i, f in enumerate(features)},
     )
 
 
