@@ -68,6 +68,9 @@ TRAIN_FRACTION = 0.8
 HOLDOUT_FRACTION = 0.33
 BOOSTING_SEED = 788942
 
+# Held-out groups fitted at the same time in leave-one-group-out evaluation.
+FOLD_PARALLELISM = 4
+
 # Season covered by the feed: 1 May to 31 October.
 SEASON_START = (5, 1)
 SEASON_END = (10, 31)

@@ -7,11 +7,14 @@ that table; statistics are fitted on the training rows of each fold only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import (
     BOOSTING_SEED,
+    FOLD_PARALLELISM,
     HOLDOUT_FRACTION,
     LAGGED,
     LAGGED_OFFSETS,
@@ -79,6 +82,19 @@ def _apply(df: DataFrame, fit: LogisticFit, stats: fx.ColumnStats, features: lis
     return prepared.withColumn(out, fit.probability())
 
 
+def in_parallel(fn, items: list, max_parallel: int = FOLD_PARALLELISM) -> list:
+    """``[fn(x) for x in items]`` with up to ``max_parallel`` calls at once, in item order.
+
+    Each fold's fit is a chain of small Spark jobs; submitting the folds from separate driver
+    threads lets the scheduler run their jobs side by side, the way MLlib's tuning estimators fit
+    parameter settings in parallel.
+    """
+    if len(items) <= 1 or max_parallel <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def _result(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -150,14 +166,14 @@ def _logo(spark: SparkSession, ex: DataFrame, features: list[str], cs: list[floa
     years = [r[0] for r in ex.select("_year").distinct().orderBy("_year").collect()]
     rows = []
     for c in cs:
-        scored = []
-        for y in years:
-            train = ex.where(F.col("_year") != y)
-            test = ex.where(F.col("_year") == y)
+        def fold(y, c=c):
+            train, test = ex.where(F.col("_year") != y), ex.where(F.col("_year") == y)
             if train.isEmpty():
-                continue
+                return None
             fit, stats, _ = _fit_scaled(train, features, c, scale)
-            scored.append(_apply(test, fit, stats, features, scale).select("_year", "score", LABEL))
+            return _apply(test, fit, stats, features, scale).select("_year", "score", LABEL)
+
+        scored = [s for s in in_parallel(fold, years) if s is not None]
         counts = {r["_year"]: r["n"] for r in ex.groupBy("_year").agg(F.count(F.lit(1)).alias("n")).collect()}
         aucs = {}
         if scored:
@@ -304,16 +320,17 @@ def _boosted(spark: SparkSession, base_dir: str, trees: int, depth: int, subset:
                         .dropDuplicates(["sample_id"]), "sample_id", "left")
     ex = materialize(spark, ex.withColumn("_year", F.year("sample_date")), "work/centered_examples_dated")
     years = [r[0] for r in ex.select("_year").distinct().orderBy("_year").collect()]
-    scored = []
-    for y in years:
+    def fold(y):
         train, test = ex.where(F.col("_year") != y), ex.where(F.col("_year") == y)
         if train.isEmpty():
-            continue
+            return None
         stats = fx.fit_stats(train, cen.CENTERED_FEATURES)
         used = stats.present()
         model = gbt_fit(fx.impute(train, stats, cen.CENTERED_FEATURES), used, LABEL, trees, depth, 0.0035,
                         subset, BOOSTING_SEED)
-        scored.append(model.score(fx.impute(test, stats, cen.CENTERED_FEATURES)).select("_year", "score", LABEL))
+        return model.score(fx.impute(test, stats, cen.CENTERED_FEATURES)).select("_year", "score", LABEL)
+
+    scored = [s for s in in_parallel(fold, years) if s is not None]
     counts = {r["_year"]: r["n"] for r in ex.groupBy("_year").agg(F.count(F.lit(1)).alias("n")).collect()}
     union = scored[0]
     for s in scored[1:]:
