@@ -14,6 +14,7 @@ from trapcast.operators.enrich import (
     with_nearest_station,
 )
 from trapcast.operators.joins import broadcast_if_small
+from trapcast.operators.layout import spread_over_cores
 from trapcast.plans.readings import clean_table
 from trapcast.sources import tables
 
@@ -24,7 +25,7 @@ def enrich(spark: SparkSession, base_dir: str, obs: DataFrame, preset: ReadingPr
     """Observations with their nearest station and that station's readings at ``offsets``."""
     stations = tables.stations(spark, base_dir)
     readings = readings if readings is not None else clean_table(spark, base_dir, preset)
-    located = with_nearest_station(obs, stations)
+    located = with_nearest_station(spread_over_cores(obs), stations)
     return join_offsets(located, readings, preset.measures, offsets, zero_suffix=zero_suffix)
 
 
