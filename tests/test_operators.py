@@ -191,3 +191,22 @@ def test_batch_log_writes_each_batch_once(spark, tmp_path):
     assert log.write(df.where("k = 1"), 1)
     assert log.read_all().count() == 3
     assert log.last_id() == 1
+
+
+def test_keyed_csv_has_one_header_and_rows_in_key_order(spark, tmp_path):
+    from trapcast.operators.sinks import read_keyed_csv, write_keyed_csv
+
+    rng = random.Random(5)
+    ids = list(range(1, 501))
+    rng.shuffle(ids)
+    rows = [(i, None if i % 97 == 0 else rng.random()) for i in ids]
+    df = spark.createDataFrame(rows, "id bigint, score double").repartition(6)
+    path = write_keyed_csv(df, str(tmp_path / "scores"), ["Id", "WnvPresent"], [F.col("id"), F.col("score")], "id")
+    parts = sorted(p for p in (tmp_path / "scores").iterdir() if p.name.startswith("part-"))
+    lines = [line for p in parts for line in p.read_text().splitlines()]
+    assert lines[0] == "Id,WnvPresent"
+    assert lines.count("Id,WnvPresent") == 1
+    assert [int(line.split(",")[0]) for line in lines[1:]] == list(range(1, 501))
+    back = {r["Id"]: r["WnvPresent"] for r in read_keyed_csv(spark.read, path, ["Id", "WnvPresent"],
+                                                             ["bigint", "double"]).collect()}
+    assert back == dict(rows)
