@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.llm import bpe, decontaminate, language, quality, sharding, simhash
+from trapcast.llm import bpe, chat, decontaminate, html_text, language, quality, scoring, sharding, simhash
 
 SHARDS = 40
 
@@ -76,3 +76,23 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fingerprint of every document and the least document it is connected with."""
     found = simhash.near_duplicates(_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from about six of seven documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = scoring.score_texts(_table(spark, base_dir, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations as read back from their formatted tokens, with digests of all turns and of the loss."""
+    ranks = bpe.default_ranks()
+    return chat.read_back(chat.format_turns(turns, ranks), ranks).withColumnRenamed("conversation", "conv_id")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", html_text.extracted("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
