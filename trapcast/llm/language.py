@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.llm.plans import computed_once
 from trapcast.operators.joins import broadcast_if_small
 
 PAIRS = 1 << 16
@@ -131,7 +132,7 @@ def identify(docs: DataFrame, languages: list[str], pairs: np.ndarray, text: str
     logs = [likely[i] + F.log(F.coalesce(F.col("prior")[i], F.lit(overall[i]))) + F.when(
         told, F.log(F.when(F.col("declared") == lang, DECLARED_RIGHT).otherwise((1 - DECLARED_RIGHT) / max(size - 1, 1)))
     ).otherwise(0.0) for i, lang in enumerate(languages)]
-    rows = rows.withColumn("p", _posterior(logs))
+    rows = computed_once(rows.withColumn("p", _posterior(logs)), "p")
     best = F.array_position("p", F.array_max("p")).cast("int")
     chance = F.get("means", best - 1) + float(np.log10(PAIRS))
     certain = F.coalesce((F.array_max("p") >= LEAST_CERTAIN) & (chance >= LEAST_LIKELY), F.lit(False))

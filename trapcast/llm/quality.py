@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.llm.plans import computed_once
+
 # ASCII white space; words are the runs between it.
 SPACE = r"[ \t\n\x0B\f\r]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -68,6 +70,7 @@ def with_ledger(docs: DataFrame, text: str = "text", to: str = "ledger") -> Data
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(repeated, F.lit(0)).cast("bigint").alias("n_repeat_words")).alias("measured"))
+    rows = computed_once(rows, "measured")
     failed = sum((F.when(rule(F.col("measured")), F.lit(1 << bit)).otherwise(F.lit(0))
                   for bit, rule in enumerate(RULES.values())), F.lit(0)).cast("bigint")
     return rows.select(*(F.col("row")[c].alias(c) for c in columns),
