@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # How text is cut before merging; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text in a block; the memory of a task follows it.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 8_000_000
 # A byte that UTF-8 never uses, between packed words.
 BETWEEN = b"\xff"
 

@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
             a, b = 8 * n, (8 + CONTEXT_BITS // 8) * n
             words.append(np.ascontiguousarray(octets[:a].reshape(8, n).T).view("<u8").reshape(-1))
             wide = np.zeros((n, 8), np.uint8)
-            wide[:, :CONTEXT_BITS // 8] = octets[a:b].reshape(-1, n).T
+            wide[:, :CONTEXT_BITS // 8] = octets[a:b].reshape(CONTEXT_BITS // 8, n).T
             before.append(wide.view("<u8").reshape(-1))
             own = np.ascontiguousarray(octets[b:].reshape(4, n).T).view("<u4").reshape(-1)
             is_learned.append(np.unpackbits(np.frombuffer(flags, np.uint8))[own].astype(bool))
