@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trapcast.functions.spatial import collect_stations, nearest_of, station_array
+from trapcast.functions.spatial import nearest_of
 from trapcast.operators import encode, features, metrics, models, ordering, readings
 from trapcast.streaming.batches import BatchLog
 
@@ -177,10 +177,21 @@ def test_interpolation_matches_a_row_by_row_fill(spark):
 def test_nearest_station_breaks_ties_to_the_lower_id(spark):
     stations = spark.createDataFrame([(2, 0.0, 1.0), (1, 0.0, -1.0), (3, 5.0, 5.0)],
                                      "station_id int, latitude double, longitude double")
-    arr = station_array(collect_stations(stations, 10))
     pts = spark.createDataFrame([(0.0, 0.0), (0.0, 0.9), (4.0, 4.0), (None, 1.0)], "lat double, lon double")
-    got = [r["n"] for r in pts.select(nearest_of(arr, F.col("lat"), F.col("lon"))["id"].alias("n")).collect()]
-    assert got[:3] == [1, 2, 3]
+    got = [r["n"] for r in pts.select(nearest_of(stations, F.col("lat"), F.col("lon"))["id"].alias("n")).collect()]
+    assert got == [1, 2, 3, None]
+
+
+@pytest.mark.parametrize("block", [7, 1_000])
+def test_nearest_station_equals_comparing_all(spark, block):
+    rng = random.Random(3)
+    place = lambda: (rng.randint(-20, 20) / 4, rng.randint(-20, 20) / 4)
+    rows = [(i, *place()) for i in range(300)] + [(900, None, 1.0), (901, 80.0, 170.0)]
+    points = [place() for _ in range(300)] + [(-90.0, 180.0), (89.0, 179.0)]
+    stations = spark.createDataFrame(rows, "station_id bigint, latitude double, longitude double")
+    frame = spark.createDataFrame(points, "lat double, lon double")
+    for r in frame.select("lat", "lon", nearest_of(stations, F.col("lat"), F.col("lon"), block).alias("n")).collect():
+        assert (r.n.dist2, r.n.id) == min(((r.lat - a) ** 2 + (r.lon - b) ** 2, i) for i, a, b in rows if a is not None)
 
 
 def test_batch_log_writes_each_batch_once(spark, tmp_path):

@@ -133,7 +133,5 @@ CENTERED_OBSERVATION_FEATURES = (
     "year", "month", "day", "day_of_year", "week",
 )
 
-# Largest station table placed in every task as a literal array for the nearest-station search.
-MAX_INLINE_STATIONS = 20000
 # Largest small side that a join broadcasts, in rows, after counting it.
 MAX_BROADCAST_ROWS = 2_000_000

@@ -7,7 +7,7 @@ guarded by :func:`is_decimal`; the strict variants raise on purpose with the off
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapcast.config import ReadingPreset
@@ -78,6 +78,19 @@ def measure_state(c: str, preset: ReadingPreset) -> tuple[Column, Column]:
     return value, malformed
 
 
+def require(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """``df``, or a job failure naming the column and text where a check is true.
+
+    ``checks`` has a condition for each column. They are a filter, as Spark leaves out columns that
+    nothing reads, and with them any failure in their expressions.
+    """
+    found = None
+    for c, bad in checks.items():
+        error = F.raise_error(F.concat(F.lit(f"cannot read {c}: '"), F.coalesce(F.col(c).cast("string"), F.lit("NULL")), F.lit("'")))
+        found = F.when(bad, error) if found is None else found.when(bad, error)
+    return df if found is None else df.where(found.otherwise(F.lit(True)))
+
+
 def strict_double(c: str, value: Column, malformed: Column) -> Column:
     """The cleaned value, or a job failure naming the column and the text it could not read."""
     return F.when(

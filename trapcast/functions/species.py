@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapcast.config import SATELLITE_SUFFIX, SPECIES_BIT_COLUMNS, SPECIES_BITS, TRAP_ALIASES
+from trapcast.functions.cells import require
 
 
 def _species_map() -> Column:
@@ -28,6 +29,11 @@ def species_bits(species: str | Column, strict: bool = True) -> Column:
     )
 
 
+def known_species(df: DataFrame, species: str = "species") -> DataFrame:
+    """``df``, or a job failure for a species without indicator bits, whatever columns are read."""
+    return require(df, {species: species_bits(species, strict=False).isNull()})
+
+
 def species_bit_columns(species: str | Column, strict: bool = True) -> list[Column]:
     """The six indicator columns named ``sp_restuans`` ... ``sp_tarsalis``."""
     arr = species_bits(species, strict)

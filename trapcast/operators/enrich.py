@@ -1,7 +1,7 @@
 """Enrichment of located, dated observations: nearest station and readings around the date.
 
-The nearest station is a per-row array expression over the station positions, so assigning it
-never shuffles the observations. Readings on or around the sample date come from one join with
+The nearest station is searched where the observations are, in broadcast blocks of stations, so
+assigning it never shuffles the observations. Readings on or around the sample date come from one join with
 a *widened* readings table: each reading is exploded by the day offsets, keyed by the
 observation date it serves (``anchor = reading_date - offset``) and pivoted into one column per
 (offset, measure). The observations are joined once, whatever the number of offsets, and are
@@ -13,23 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.config import MAX_INLINE_STATIONS
-from trapcast.functions.spatial import collect_stations, nearest_of, squared_distance, station_array
+from trapcast.functions.spatial import nearest_of, squared_distance
 from trapcast.operators.joins import broadcast_if_small
 from trapcast.session import materialize
 
 
 def with_nearest_station(df: DataFrame, stations: DataFrame, lat: str = "latitude",
                          lon: str = "longitude", out: str = "station_id",
-                         dist_out: str | None = None,
-                         max_stations: int = MAX_INLINE_STATIONS) -> DataFrame:
-    """Add the id of the nearest station (planar squared distance, lower id on ties).
-
-    The station table is counted first and inlined only when within ``max_stations``.
-    """
-    rows = collect_stations(stations, max_stations)
-    best = nearest_of(station_array(rows), F.col(lat), F.col(lon))
-    df = df.withColumn("_nearest", best)
+                         dist_out: str | None = None) -> DataFrame:
+    """Add the id of the nearest station (planar squared distance, lower id on ties)."""
+    df = df.withColumn("_nearest", nearest_of(stations, F.col(lat), F.col(lon)))
     df = df.withColumn(out, F.col("_nearest")["id"])
     if dist_out:
         df = df.withColumn(dist_out, F.col("_nearest")["dist2"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import LAGGED, LAGGED_OFFSETS, SAME_DAY, ReadingPreset
-from trapcast.functions.species import canonical_trap, species_bit_columns
+from trapcast.functions.species import canonical_trap, known_species, species_bit_columns
 from trapcast.operators.enrich import (
     distance_to,
     join_offsets,
@@ -42,7 +42,7 @@ def yesterday_at_nearest_site(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catches_enrich_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Same-day feature rows for trap catches: pool size, species bits, same-day readings."""
-    obs = tables.trap_catches(spark, base_dir).select(
+    obs = known_species(tables.trap_catches(spark, base_dir)).select(
         "sample_id", "virus_present", F.col("num_mosquitos").cast("double").alias("num_mosquitos"),
         *species_bit_columns("species"), "sample_date", "latitude", "longitude",
     )
@@ -55,7 +55,7 @@ def catches_enrich_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catches_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lagged feature rows for trap catches: position, 49 lagged readings, species bits."""
-    obs = tables.trap_catches(spark, base_dir).select(
+    obs = known_species(tables.trap_catches(spark, base_dir)).select(
         "sample_id", "virus_present", "latitude", "longitude", "sample_date",
         *species_bit_columns("species"),
     )
@@ -69,7 +69,7 @@ def catches_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def requests_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lagged features of every score request, built exactly as for the catches."""
-    obs = tables.score_requests(spark, base_dir).select(
+    obs = known_species(tables.score_requests(spark, base_dir)).select(
         "id", "latitude", "longitude", "sample_date", *species_bit_columns("species"),
     )
     out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS)

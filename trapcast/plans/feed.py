@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import CENTERED, FEED_MEASURES, LAGGED, NUMERIC_MEASURES
-from trapcast.functions.cells import measure_state, sentinel_to_null as null_tokens, strict_double
+from trapcast.functions.cells import measure_state, sentinel_to_null as null_tokens, require, strict_double
 from trapcast.functions.cells import trace_to_value as trace_value
 from trapcast.functions.dates import parse_feed_date
 from trapcast.operators import quality, readings as rd
@@ -69,11 +69,11 @@ def trace_to_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def cast_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 17 centered-preset measures as doubles; a cell that is still not a number fails."""
     lines = _lines(spark, base_dir)
-    cols = []
+    cols, unreadable = [], {}
     for m in NUMERIC_MEASURES:
-        value, bad = measure_state(m, CENTERED)
-        cols.append(strict_double(m, value, bad).alias(m))
-    return lines.select(
+        value, unreadable[m] = measure_state(m, CENTERED)
+        cols.append(strict_double(m, value, unreadable[m]).alias(m))
+    return require(lines, unreadable).select(
         *LINE, "station_id", parse_feed_date("reading_date").alias("reading_date"), *cols
     )
 

@@ -228,7 +228,8 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = fx.fit_stats(r, measures)
     write_table(fx.stats_frame(spark, stats), run_folder(spark, "readings_lagged_statistics"))
     z = fx.standardize(r.select("station_id", "reading_date", *measures), stats, measures)
-    return z.select("station_id", "reading_date", *[F.col(m).alias(f"z_{m}") for m in measures])
+    value = lambda m: F.col(m) if m in z.columns else F.lit(None).cast("double")
+    return z.select("station_id", "reading_date", *[value(m).alias(f"z_{m}") for m in measures])
 
 
 def _lagged_holdout(spark: SparkSession, ex: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trapcast.config import CENTERED_OFFSETS
 from trapcast.functions.dates import calendar_columns, iso_year, shift_days, week_arithmetic_day_of_year
-from trapcast.functions.species import canonical_trap, species_bit_columns
+from trapcast.functions.species import canonical_trap, known_species, species_bit_columns
 from trapcast.session import run_folder, write_table
 from trapcast.sources import tables
 
@@ -90,7 +90,7 @@ def multi_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
         .unionByName(tables.score_requests(spark, base_dir).select("species"))
         .distinct()
     )
-    return species.select("species", *species_bit_columns("species"))
+    return known_species(species).select("species", *species_bit_columns("species"))
 
 
 def canonicalize_key(spark: SparkSession, base_dir: str) -> DataFrame:
