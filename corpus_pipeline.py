@@ -1,42 +1,60 @@
 """Prepare a corpus for training: from raw documents to token ids.
 
 Each stage reads what the stage before has kept. All but the last return documents with the columns
-they came with; rows with equal or null keys are treated as rows of their own until near-duplicates
-are removed, where one row of each group stays.
+they came with. Rows with equal or null keys are documents of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.llm import bpe, decontaminate, jobs, language, quality, simhash
 from trapcast.session import materialize
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def own_columns(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``found`` with the columns of ``docs`` alone."""
+    return found.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality.with_ledger(docs, to="_ledger").where(quality.passes("2", "_ledger.failed")).select(docs.columns)
+    ledger = unused(docs, "ledger")
+    return own_columns(quality.with_ledger(docs, to=ledger).where(quality.passes("2", f"{ledger}.failed")), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is certain; the model is fitted on the labels of ``docs``."""
-    found = language.identify(docs, *language.fit_pairs(docs), to="_found")
-    return found.where("_found.certain").select(docs.columns)
+    found = unused(docs, "found")
+    return own_columns(language.identify(docs, *language.fit_pairs(docs), to=found).where(f"{found}.certain"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the least key."""
-    groups = simhash.near_duplicates(docs).select("component_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy("text")
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
+    """One document of each group of near-duplicates: the one with the least key.
+
+    A row is told from others by key and text, as keys can be null or repeated. Of rows that are equal
+    in both, one stays.
+    """
+    name = unused(docs, "row")
+    rows = docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")))
+    first = simhash.near_duplicates(rows, name).select(F.col("component_id").alias(name)).distinct()
+    return own_columns(rows.join(first, name, "left_semi").dropDuplicates([name]), docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = docs.withColumn("_found", decontaminate.occurrences(docs, benchmark))
-    return found.where(F.size("_found.spans") == 0).select(docs.columns)
+    found = unused(docs, "found")
+    return own_columns(docs.withColumn(found, decontaminate.occurrences(docs, benchmark)).where(F.size(f"{found}.spans") == 0), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

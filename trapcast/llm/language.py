@@ -61,6 +61,8 @@ def fit_pairs(docs: DataFrame, text: str = "text", label: str = "lang") -> tuple
             .mapInPandas(count, "lang string, pair int, n bigint").groupBy("lang", "pair").agg(F.sum("n").alias("n")))
     found = rows.toPandas()
     languages = sorted(found["lang"].unique())
+    if not languages:
+        return [], np.zeros((PAIRS, 0), np.float32)
     counts = np.full((PAIRS, len(languages)), 0.1)
     counts[found["pair"], found["lang"].map({x: i for i, x in enumerate(languages)})] += found["n"]
     return languages, np.log10(counts / counts.sum(axis=0)).astype(np.float32)
@@ -85,7 +87,7 @@ def text_evidence(docs: DataFrame, languages: list[str], pairs: np.ndarray, text
 
 def _posterior(logs: list[Column]) -> Column:
     """Probabilities that are in proportion to the exponents of ``logs``."""
-    most = F.greatest(*logs)
+    most = F.greatest(*logs) if len(logs) > 1 else logs[0]
     odds = [F.exp(x - most) for x in logs]
     total = sum(odds[1:], odds[0])
     return F.array(*(x / total for x in odds))
@@ -99,9 +101,13 @@ def identify(docs: DataFrame, languages: list[str], pairs: np.ndarray, text: str
     ``declared``, ``host`` and ``suffix`` name columns of evidence, or are None. Where one is null, or
     declares a language that the model doesn't know, it says nothing. A text without two bytes has
     no language and isn't certain, nor is one whose bytes are less likely in its language than if all
-    pairs were. A column that is already called ``to`` is replaced.
+    pairs were. Without any known language, no row has one. A column that is already called ``to`` is
+    replaced.
     """
     columns = [c for c in docs.columns if c != to]
+    if not languages:
+        none = F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability")
+        return docs.select(*(F.col(f"`{c}`") for c in columns), F.struct(*none, F.lit(False).alias("certain")).alias(to))
     part = lambda name: F.col(f"`{name}`").cast("string") if name else F.lit(None).cast("string")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(text).alias("t"),
                        part(declared).alias("declared"), part(host).alias("host"), part(suffix).alias("suffix"))
