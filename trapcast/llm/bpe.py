@@ -183,12 +183,14 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", to: st
 
     The table has one entry for each token of the vocabulary. Null ids have no bytes.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(ranks)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    table = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     @F.pandas_udf("binary")
-    def bytes_of(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {i: token for token, i in table.value.items()}
-        for column in columns:
-            yield column.map(lambda x: b"" if x is None else b"".join([tokens[i] for i in x.tolist()]))
+    def bytes_of(column: pd.Series) -> pd.Series:
+        token = table.value
+        return column.map(lambda x: b"" if x is None else b"".join([token[i] for i in x.tolist()]))
 
     return encoded.withColumn(to, bytes_of(F.col(ids)))

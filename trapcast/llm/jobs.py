@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +45,9 @@ def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     numbers = encoded.sparkSession.sparkContext.broadcast([str(i) for i in range(max(ranks.values()) + 1)])
 
     @F.pandas_udf("string")
-    def digest(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def digest(column: pd.Series) -> pd.Series:
         text = numbers.value
-        for column in columns:
-            yield column.map(lambda ids: hashlib.sha256(" ".join([text[i] for i in ids.tolist()]).encode()).hexdigest())
+        return column.map(lambda ids: hashlib.sha256(" ".join([text[i] for i in ids.tolist()]).encode()).hexdigest())
 
     return bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest("ids").alias("ids_sha256"),
