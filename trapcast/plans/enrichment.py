@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import LAGGED, LAGGED_OFFSETS, SAME_DAY, ReadingPreset
+from trapcast.functions.dates import parse_feed_date
 from trapcast.functions.species import canonical_trap, known_species, species_bit_columns
 from trapcast.operators.enrich import (
     distance_to,
@@ -129,3 +130,22 @@ def station_catchment(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("virus_present").cast("bigint").alias("positives"),
     )
+
+
+def requests_to_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score requests with weather that arrived after they were made, on any of the seven days before.
+
+    Only the last arrival for a station and day matters. Each is sent to the seven sample dates it
+    serves and gathered there, so a request meets one row, however many requests share it.
+    """
+    feed = tables.weather_feed(spark, base_dir)
+    arrivals = (feed.select("station_id", parse_feed_date("reading_date").alias("day"), "received_at").where("day is not null")
+                .groupBy("station_id", "day").agg(F.max("received_at").alias("received_at")))
+    served = (arrivals.select("station_id", "received_at", F.explode(F.array(*map(F.lit, LAGGED_OFFSETS))).alias("offset"), "day")
+              .groupBy("station_id", F.date_sub("day", F.col("offset")).alias("sample_date"))
+              .agg(F.collect_list("received_at").alias("arrivals")))
+    requests = tables.score_requests(spark, base_dir).select("id", "sample_date", "latitude", "longitude", "requested_at")
+    located = with_nearest_station(spread_over_cores(requests), tables.stations(spark, base_dir))
+    late = F.filter("arrivals", lambda arrival: arrival > F.col("requested_at"))
+    return located.join(served, ["station_id", "sample_date"]).withColumn("late", late).where(F.size("late") > 0).select(
+        "id", "station_id", F.size("late").alias("n_stale_days"), F.array_max("late").alias("last_received"))
