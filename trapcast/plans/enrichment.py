@@ -69,13 +69,13 @@ def catches_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def requests_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The lagged features of every score request, built exactly as for the catches."""
+    """The lagged features of every score request, built exactly as for the catches, and its date."""
     obs = known_species(tables.score_requests(spark, base_dir)).select(
         "id", "latitude", "longitude", "sample_date", *species_bit_columns("species"),
     )
     out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS)
     return out.select(
-        "id", "latitude", "longitude", "station_id",
+        "id", "sample_date", "latitude", "longitude", "station_id",
         *offset_columns(LAGGED.measures, LAGGED_OFFSETS),
         *[c for c in out.columns if c.startswith("sp_")],
     )

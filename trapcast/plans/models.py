@@ -23,6 +23,7 @@ from trapcast.config import (
     SPECIES_BIT_COLUMNS,
     TRAIN_FRACTION,
 )
+from trapcast.functions.dates import iso_year
 from trapcast.functions.scoring import fixed_score
 from trapcast.operators import features as fx
 from trapcast.operators.enrich import offset_columns
@@ -277,6 +278,16 @@ def lagged_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def scores_by_station_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean score and number of requests for each station and ISO week, by the model of all catches."""
+    ex = _lagged_examples(spark, base_dir)
+    fit, stats, _ = _fit_scaled(ex, LAGGED_FEATURES, C_LAGGED, scale=True)
+    requests = enrichment.requests_enrich_lagged(spark, base_dir).where("station_id is not null")
+    return _apply(requests, fit, stats, LAGGED_FEATURES, True).groupBy(
+        "station_id", iso_year(F.col("sample_date")).cast("int").alias("iso_year"), F.weekofyear("sample_date").alias("iso_week")
+    ).agg(F.count(F.lit(1)).alias("n_requests"), F.avg("score").alias("mean_score"))
+
+
 def fit_mlp(spark: SparkSession, base_dir: str, hidden: tuple[int, ...] = (256, 256), passes: int = 32) -> DataFrame:
     """Two hidden layers of 256 on the lagged features, 10 percent seeded validation rows."""
     ex = _lagged_examples(spark, base_dir)
@@ -295,6 +306,13 @@ def fit_mlp(spark: SparkSession, base_dir: str, hidden: tuple[int, ...] = (256,
 # Centered preset
 
 
+def centered_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Present values, mean and spread after filling of each centered feature, written for scoring."""
+    ex = cen.catches_enrich_centered(spark, base_dir)
+    stats = fx.fit_stats(ex, cen.CENTERED_FEATURES)
+    return write_table(stats.to_frame(spark), run_folder(spark, "centered_statistics"))
+
+
 def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-year-out AUC of the centered model (C = 0.1), refit, and a score file.
 
