@@ -58,9 +58,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and digests of them and of the text decoded from them."""
+    """Token ids of each document, and digests of them and of the text decoded from them.
+
+    The ids are written before they are decoded, so a task never needs a Python worker for each at once.
+    """
     ranks = bpe.default_ranks()
-    return jobs.token_digests(bpe.encode(docs, ranks), ranks)
+    return jobs.token_digests(materialize(spark, bpe.encode(docs, ranks), "token-ids"), ranks)
 
 
 STAGES = [
