@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import CENTERED, FEED_MEASURES, LAGGED, NUMERIC_MEASURES
-from trapcast.functions.cells import measure_state, sentinel_to_null as null_tokens, require, strict_double
+from trapcast.functions.cells import is_decimal, measure_state, sentinel_to_null as null_tokens, require, strict_double
 from trapcast.functions.cells import trace_to_value as trace_value
 from trapcast.functions.dates import parse_feed_date
 from trapcast.operators import quality, readings as rd
+from trapcast.operators.joins import broadcast_if_small
 from trapcast.session import new_run_id, run_folder, write_table
 from trapcast.sources import feed as scans
 from trapcast.sources import tables
@@ -157,28 +158,36 @@ def interpolate_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("station_id", "reading_date", *CENTERED.interpolate)
 
 
-def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines no preset can use: unknown station first, else malformed (see drop_malformed)."""
-    feed = _feed(spark, base_dir)
-    known = quality.known_station_ids(tables.stations(spark, base_dir)).withColumn("_known", F.lit(True))
-    flagged = feed.join(known, "station_id", "left").select(
-        *LINE, "station_id", "reading_date",
-        F.when(F.col("_known").isNull(), "unknown_station")
-        .when(quality.malformed_line(), "malformed").alias("reason"),
-    )
-    return quality.distinct_lines(flagged.where(F.col("reason").isNotNull()))
-
-
-def write_reports(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    """Write the feed checks of one run; returns the folder of each."""
-    run = new_run_id()
-    out = {}
-    for name, df in {
-        "unknown_stations": check_domain(spark, base_dir),
-        "repeated_keys": check_unique_key(spark, base_dir),
-        "incomplete_pairs": check_complete_groups(spark, base_dir),
-    }.items():
-        path = run_folder(spark, f"feed_{name}", run)
-        write_table(df, path)
-        out[name] = path
-    return out
+def judged_files(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Lines and faults of each delivered file of distinct ``lines``; one without faults is accepted.
+
+    A line is at fault when its date or a cell that must be a number can't be read, or when its station
+    is unknown. A station and day that several lines of a file share is a fault of the file.
+    """
+    day = parse_feed_date("reading_date")
+    unreadable = day.isNull()
+    for c in scans.NAMED_NUMERIC:
+        text = F.trim(F.col(c))
+        known_token = text.isin("M", "T") if c in scans.NAMED_TRACE else text == "M"
+        unreadable = unreadable | ~(F.col(c).isNull() | known_token | is_decimal(text))
+    known = quality.known_station_ids(stations).withColumn("known", F.lit(True))
+    keys = lines.join(known, "station_id", "left").groupBy("source_file", "station_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(unreadable).alias("unreadable"), F.count_if(F.col("known").isNull()).alias("unknown"))
+    files = keys.groupBy("source_file").agg(
+        F.sum("n").alias("n_lines"), F.sum("unreadable").alias("n_unreadable"), F.sum("unknown").alias("n_unknown_station"),
+        F.count_if((F.col("n") > 1) & F.col("day").isNotNull()).alias("n_repeated_keys"))
+    return files.withColumn("accepted", F.expr("n_unreadable + n_unknown_station + n_repeated_keys = 0"))
+
+
+def weather_files_accept(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Faults of each delivered weather file; only the lines of files without any are published.
+
+    With ``strict``, a file at fault fails the job with its name, and nothing is published.
+    """
+    lines, run = _lines(spark, base_dir), new_run_id()
+    files = write_table(judged_files(lines, tables.stations(spark, base_dir)), run_folder(spark, "feed_files", run))
+    if strict:
+        quality.require_empty(files.where("not accepted"), "weather files with faults")
+    accepted = broadcast_if_small(files.where("accepted").select("source_file"))
+    write_table(lines.join(accepted, "source_file", "left_semi"), run_folder(spark, "feed_accepted", run))
+    return files

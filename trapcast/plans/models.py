@@ -33,6 +33,7 @@ from trapcast.operators.metrics import roc_auc_approx as approx_auc
 from trapcast.operators.models import LogisticFit, fit_boosted_trees as gbt_fit, fit_logistic as lr_fit
 from trapcast.operators.models import fit_mlp as mlp_fit
 from trapcast.operators.ordering import split_first
+from trapcast.operators.saved import SavedModel, load_models, save_models
 from trapcast.operators.sinks import capitalized_boolean, read_keyed_csv, write_keyed_csv
 from trapcast.plans import centered as cen
 from trapcast.plans import enrichment
@@ -162,14 +163,17 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _logo(spark: SparkSession, ex: DataFrame, features: list[str], cs: list[float], scale: bool = True,
           save_as: str | None = None) -> list[tuple]:
-    """Leave-one-year-out logistic fits; rows ``(c, year, n_rows, auc)``."""
+    """Leave-one-year-out logistic fits; rows ``(c, year, n_rows, auc)``.
+
+    ``auc`` is null when the year, or the rest, holds a single class.
+    """
     ex = ex.withColumn("_year", F.year("sample_date")) if "_year" not in ex.columns else ex
     years = [r[0] for r in ex.select("_year").distinct().orderBy("_year").collect()]
     rows = []
     for c in cs:
         def fold(y, c=c):
             train, test = ex.where(F.col("_year") != y), ex.where(F.col("_year") == y)
-            if train.isEmpty():
+            if train.select(LABEL).distinct().count() < 2:
                 return None
             fit, stats, _ = _fit_scaled(train, features, c, scale)
             return _apply(test, fit, stats, features, scale).select("_year", "score", LABEL)
@@ -288,6 +292,38 @@ def scores_by_station_week(spark: SparkSession, base_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_requests"), F.avg("score").alias("mean_score"))
 
 
+def train_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Save the lagged model of each year with requests, fitted on the catches of earlier years, at ``path``."""
+    ex = _with_year(spark, base_dir, enrichment.catches_enrich_lagged(spark, base_dir))
+    ex = materialize(spark, ex.withColumn("_year", F.year("sample_date")), "work/lagged_examples_dated")
+    years = ex.groupBy("_year").agg(F.count(F.lit(1)), F.sum(LABEL)).collect()
+    seasons = [r[0] for r in tables.score_requests(spark, base_dir).select(F.year("sample_date")).distinct().collect()]
+
+    def train(season: int) -> SavedModel:
+        n, positive = (sum(r[i] for r in years if r[0] < season) for i in (1, 2))
+        if not 0 < positive < n:
+            return SavedModel(n)
+        return SavedModel.of(*_fit_scaled(ex.where(F.col("_year") < season), LAGGED_FEATURES, C_LAGGED, scale=True)[:2])
+
+    return save_models(spark, dict(zip(seasons, in_parallel(train, seasons))), path)
+
+
+def score_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Score every request with the model that ``train_seasons`` saved for its year; reads no catches."""
+    models, year = load_models(spark, path), F.year("sample_date")
+    requests = enrichment.requests_enrich_lagged(spark, base_dir)
+    of_season = lambda value: F.coalesce(*(F.when(year == s, value(m)) for s, m in models.items()), F.lit(None))
+    return requests.select("id", of_season(lambda m: F.lit(m.n_train)).cast("bigint").alias("n_train"),
+                           of_season(SavedModel.probability).cast("double").alias("score"))
+
+
+def season_ahead_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's score by a model trained before its season, without one where a class was missing."""
+    path = run_folder(spark, "season_models")
+    train_seasons(spark, base_dir, path)
+    return score_seasons(spark, base_dir, path)
+
+
 def fit_mlp(spark: SparkSession, base_dir: str, hidden: tuple[int, ...] = (256, 256), passes: int = 32) -> DataFrame:
     """Two hidden layers of 256 on the lagged features, 10 percent seeded validation rows."""
     ex = _lagged_examples(spark, base_dir)
@@ -321,9 +357,7 @@ def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = new_run_id()
     t = cen.centered_tables(spark, base_dir)
-    ex = t.catches.join(tables.trap_catches(spark, base_dir).select("sample_id", "sample_date")
-                        .dropDuplicates(["sample_id"]), "sample_id", "left")
-    ex = materialize(spark, ex, "work/centered_examples_dated")
+    ex = t.catches.withColumn("_year", F.col("year"))
     rows = _logo(spark, ex, cen.CENTERED_FEATURES, [C_CENTERED])
     full, stats, _ = _fit_scaled(ex, cen.CENTERED_FEATURES, C_CENTERED, scale=True)
     _save_fit(spark, "centered_model", full, stats, run)
@@ -333,11 +367,16 @@ def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
 
 
+def leave_one_group_out_centered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC of the centered model (C = 0.1) for each held-out year, without a refit or scores."""
+    ex = cen.catches_enrich_centered(spark, base_dir).withColumn("_year", F.col("year"))
+    rows = _logo(spark, ex, cen.CENTERED_FEATURES, [C_CENTERED])
+    return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
+
+
 def _boosted(spark: SparkSession, base_dir: str, trees: int, depth: int, subset: int) -> DataFrame:
     t = cen.centered_tables(spark, base_dir, with_requests=False)
-    ex = t.catches.join(tables.trap_catches(spark, base_dir).select("sample_id", "sample_date")
-                        .dropDuplicates(["sample_id"]), "sample_id", "left")
-    ex = materialize(spark, ex.withColumn("_year", F.year("sample_date")), "work/centered_examples_dated")
+    ex = t.catches.withColumn("_year", F.col("year"))
     years = [r[0] for r in ex.select("_year").distinct().orderBy("_year").collect()]
     def fold(y):
         train, test = ex.where(F.col("_year") != y), ex.where(F.col("_year") == y)

@@ -152,6 +152,21 @@ def approx_distinct_traps_by_year(spark: SparkSession, base_dir: str, rsd: float
     )
 
 
-def species_bits_of(df: DataFrame, species: str = "species") -> DataFrame:
-    return df.select("*", *species_bit_columns(species))
+def catches_combine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record for each date, species and trap, from the pools a large collection was split into.
 
+    Repeated pools count once. The position is that of the first pool which has one.
+    """
+    pools = tables.trap_catches(spark, base_dir).dropDuplicates(["sample_id"])
+    place = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                   F.struct("sample_id", "latitude", "longitude"))
+    return (
+        pools.groupBy("sample_date", "species", "trap")
+        .agg(
+            F.count(F.lit(1)).alias("n_pools"),
+            F.sum("num_mosquitos").cast("bigint").alias("num_mosquitos"),
+            F.max("virus_present").cast("int").alias("virus_present"),
+            F.min(place).alias("place"),
+        )
+        .select("sample_date", "species", "trap", "n_pools", "num_mosquitos", "virus_present", "place.latitude", "place.longitude")
+    )
