@@ -176,6 +176,15 @@ def test_scores_are_those_of_the_counts(docs):
     assert scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_pair_is_dealt_once_for_each_block():
+    texts = [scoring._hashes("so it goes " * 50)] * 400
+    rows = list(scoring.deal_pairs(list(range(400)), [True] * 300 + [False] * 100, texts, {int(texts[0][1]): 20_000}, 3))
+    assert sum(r["n"][0] for r in rows) == 5
+    assert sum(r["sent"][0] for r in rows) == len(rows) - 1
+    times = [scoring._unpacked(r["data"][0], r["n"][0], ("<u8", 8), ("<u8", 5), ("<u4", 4))[2].tolist() for r in rows if r["n"][0]]
+    assert sorted(sum(times, [])) == [300, 300, 300 * 49, 300 * 50, 300 * 50]
+
+
 def test_conversations_read_back(spark, ranks):
     marks = "</s>[INST] ok [/INST] <\\/s> [\\INST] [\\\\/INST]"
     rows = [(1, 0, "user", marks, 0), (1, 1, "assistant", marks, 0), (1, 1, "assistant", None, 0), (2, None, None, "é\n", 0),

@@ -3,7 +3,9 @@
 A word's probability mixes how often it follows the word before it with how often it occurs at all:
 ``P(w | v) = (c(v, w) + LEAN * P(w)) / (c(v) + LEAN)``. The numerator needs only counts of ``w`` and
 the denominator only that of ``v``, so all words are dealt out once, by the word: the task of a word
-has its counts, answers for every document, and the answers are summed for each document.
+has its counts and answers for every block of documents, and the answers are summed for each document.
+A block sends each of its pairs of words once, with their number, so a pair that is everywhere takes
+no more room in its task than one entry for each block.
 
 In a task, the counts are a trie of two levels, words and the words before them. Its numbers ascend
 and are kept in Elias-Fano form in memory-mapped files, with quantised log probabilities beside.
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from trapcast.llm.words import folded_words
 from trapcast.session import materialize
 
-# Tokens in a task; its memory follows this.
+# Tokens whose pairs go to one task; its memory follows this.
 SHARD_TOKENS = 2_500_000
 BLOCK_TOKENS = 1_500_000
 # Occurrences of the word before that weigh as much as the word's share of all tokens.
@@ -44,6 +46,32 @@ END = xxhash.xxh64_intdigest(b"", SEED)
 BEGIN = xxhash.xxh64_intdigest(b" ", SEED)
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _packed(*columns: tuple[np.ndarray, int]) -> bytes:
+    """Columns of numbers with the octets that each needs, equal places side by side."""
+    return zstandard.compress(b"".join(
+        np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1)[:, :octets].T).tobytes() for x, octets in columns), 1)
+
+
+def _unpacked(data: bytes, n: int, *kinds: tuple[str, int]) -> list[np.ndarray]:
+    """The ``n`` rows of what ``_packed`` made, as columns of ``kinds``."""
+    octets, columns, at = np.frombuffer(zstandard.decompress(data), np.uint8), [], 0
+    for kind, size in kinds:
+        wide = np.zeros((n, np.dtype(kind).itemsize), np.uint8)
+        wide[:, :size] = octets[at:at + size * n].reshape(size, n).T
+        columns.append(wide.view(kind).reshape(-1))
+        at += size * n
+    return columns
+
+
 class EliasFano:
     """Ascending numbers below ``limit``: low bits side by side, high bits in unary, in mapped files."""
 
@@ -106,24 +134,26 @@ class EliasFano:
 class Trie:
     """Counts of words, and log10 of the mixed counts of words after others."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, known: dict[int, int], share: float, folder: str):
-        """``words`` and ``before`` are training tokens sorted by both; ``known`` has counts from outside."""
-        starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else np.empty(0, np.int64)
+    def __init__(self, words: np.ndarray, before: np.ndarray, times: np.ndarray, known: dict[int, int], share: float, folder: str):
+        """``words`` and ``before`` are pairs seen ``times`` in training, sorted; ``known`` has counts from outside."""
+        starts = _starts(words)
         own = words[starts]
-        counts = np.diff(np.append(starts, len(words)))
+        counts = np.add.reduceat(times, starts)
         for i in np.flatnonzero(np.isin(own, np.array(list(known), np.uint64))):
             counts[i] = known[int(own[i])]
         self.words = EliasFano(own, 1 << 64, folder, "words")
         rank = np.repeat(np.arange(len(own), dtype=np.uint64), np.diff(np.append(starts, len(words))))
-        pairs, times = np.unique(rank << np.uint64(CONTEXT_BITS) | before, return_counts=True)
+        pairs = rank << np.uint64(CONTEXT_BITS) | before
+        starts = _starts(pairs)
+        pairs, times = pairs[starts], np.add.reduceat(times, starts)
         self.pairs = EliasFano(pairs, max(1, len(own)) << CONTEXT_BITS, folder, "pairs")
         self.counts = EliasFano._map(counts, folder, "counts")
         mixed = np.log10(times + LEAN * share * counts[(pairs >> np.uint64(CONTEXT_BITS)).astype(np.int64)])
         self.mixed = EliasFano._map(np.round(mixed / STEP).astype(np.int32), folder, "mixed")
 
     def look_up(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For sorted tokens, the count of each word and log10 of its mixed count, nan for new pairs."""
-        starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        """For sorted pairs, the count of each word and log10 of its mixed count, nan for new pairs."""
+        starts = _starts(words)
         sizes = np.diff(np.append(starts, len(words)))
         rank = np.repeat(self.words.find(words[starts]), sizes)
         counts, mixed = np.zeros(len(words), np.int64), np.full(len(words), np.nan)
@@ -150,6 +180,34 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": hashes.view(np.int64), "n": np.fromiter(words.values(), np.int64, len(words))})
 
 
+def deal_pairs(keys: list, learned: list[bool], texts: list[np.ndarray], hot: dict[int, int], shards: int) -> Iterator[pd.DataFrame]:
+    """A block of texts as rows for the tasks of ``shards``: its distinct pairs of words with their number
+    in training, and one row with ``n`` 0 that has the pair of every token."""
+    words = np.concatenate([x[1:] for x in texts])
+    before = np.concatenate([x[:-1] for x in texts]) >> np.uint64(64 - CONTEXT_BITS)
+    sizes = [len(x) - 1 for x in texts]
+    flags = np.packbits(learned).tobytes()
+    name = xxhash.xxh3_128_hexdigest(repr(keys).encode() + flags + words.tobytes())
+    spread = np.where(np.isin(words, np.array(list(hot), np.uint64)), before * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+    shard = ((words ^ spread) >> np.uint64(20)) % np.uint64(shards)
+    order = np.lexsort((before, words, shard))
+    starts = _starts(words[order], before[order])
+    pair = np.empty(len(words), np.uint32)
+    pair[order] = np.repeat(np.arange(len(starts), dtype=np.uint32), np.diff(np.append(starts, len(words))))
+    times = np.add.reduceat(np.repeat(learned, sizes)[order].astype(np.uint32), starts, dtype=np.uint32)
+    first = order[starts]
+    words, before = words[first], before[first]
+    ends = np.searchsorted(shard[first], np.arange(shards + 1))
+    sent = np.flatnonzero(np.diff(ends))
+    yield pd.DataFrame({"shard": [int(name[:8], 16) % shards], "block": [name], "n": [0], "data": [_packed((pair, 4))],
+                        "sent": [len(sent)], "flags": [flags], "keys": [keys], "sizes": [sizes]})
+    for s in sent:
+        own = slice(ends[s], ends[s + 1])
+        yield pd.DataFrame({"shard": [s], "block": [name], "n": [ends[s + 1] - ends[s]],
+                            "data": [_packed((words[own], 8), (before[own], CONTEXT_BITS // 8), (times[own], 4))],
+                            "sent": [0], "flags": [None], "keys": [None], "sizes": [None]})
+
+
 def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str = "text",
                 shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """``key``, ``learned``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
@@ -178,28 +236,6 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
     share = (1 - unknown) / max(total, 1)
     key_type = docs.schema[key].dataType.simpleString()
 
-    def pack(keys: list, learned: list[bool], texts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-        words = np.concatenate([x[1:] for x in texts])
-        before = np.concatenate([x[:-1] for x in texts]) >> np.uint64(64 - CONTEXT_BITS)
-        doc = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(x) - 1 for x in texts])
-        spread = np.where(np.isin(words, np.array(list(hot), np.uint64)), before * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
-        shard = ((words ^ spread) >> np.uint64(20)) % np.uint64(shards)
-        order = np.lexsort((before, words, shard))
-        ends = np.searchsorted(shard[order], np.arange(shards + 1))
-        flags = np.packbits(learned).tobytes()
-        name = xxhash.xxh3_128_hexdigest(repr(keys).encode() + flags + words.tobytes())
-        sent = [s for s in range(shards) if s == 0 or ends[s] < ends[s + 1]]
-        for s in sent:
-            own = order[ends[s]:ends[s + 1]]
-            data = b"".join((
-                np.ascontiguousarray(words[own].view(np.uint8).reshape(-1, 8).T).tobytes(),
-                np.ascontiguousarray(before[own].view(np.uint8).reshape(-1, 8)[:, :CONTEXT_BITS // 8].T).tobytes(),
-                np.ascontiguousarray(doc[own].view(np.uint8).reshape(-1, 4).T).tobytes()))
-            yield pd.DataFrame({
-                "shard": [s], "block": [name], "n": [len(own)], "docs": [len(texts)], "flags": [flags],
-                "data": [zstandard.compress(data, 1)], "sent": [len(sent) if s == 0 else 0],
-                "keys": [keys if s == 0 else None], "sizes": [[len(x) - 1 for x in texts] if s == 0 else None]})
-
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, flags, texts, size = [], [], [], 0
         for batch in batches:
@@ -209,64 +245,60 @@ def score_texts(docs: DataFrame, learned: Column, key: str = "doc_id", text: str
                 texts.append(_hashes(t))
                 size += len(texts[-1])
                 if size >= BLOCK_TOKENS:
-                    yield from pack(keys, flags, texts)
+                    yield from deal_pairs(keys, flags, texts, hot, shards)
                     keys, flags, texts, size = [], [], [], 0
         if keys:
-            yield from pack(keys, flags, texts)
+            yield from deal_pairs(keys, flags, texts, hot, shards)
 
     def answer(blocks: pd.DataFrame) -> pd.DataFrame:
-        words, before, doc, is_learned, first = [], [], [], [], 0
-        for n, docs_, flags, data in zip(blocks["n"], blocks["docs"], blocks["flags"], blocks["data"]):
-            octets = np.frombuffer(zstandard.decompress(data), np.uint8)
-            a, b = 8 * n, (8 + CONTEXT_BITS // 8) * n
-            words.append(np.ascontiguousarray(octets[:a].reshape(8, n).T).view("<u8").reshape(-1))
-            wide = np.zeros((n, 8), np.uint8)
-            wide[:, :CONTEXT_BITS // 8] = octets[a:b].reshape(CONTEXT_BITS // 8, n).T
-            before.append(wide.view("<u8").reshape(-1))
-            own = np.ascontiguousarray(octets[b:].reshape(4, n).T).view("<u4").reshape(-1)
-            is_learned.append(np.unpackbits(np.frombuffer(flags, np.uint8))[own].astype(bool))
-            doc.append(own.astype(np.int64) + first)
-            first += docs_
-        words, before, doc, is_learned = map(np.concatenate, (words, before, doc, is_learned))
+        asked = blocks["n"] > 0
+        if not asked.any():
+            return blocks
+        sizes = blocks["n"][asked]
+        words, before, times = map(np.concatenate, zip(*(
+            _unpacked(data, n, ("<u8", 8), ("<u8", CONTEXT_BITS // 8), ("<u4", 4)) for n, data in zip(sizes, blocks["data"][asked]))))
         order = np.lexsort((before, words))
-        words, before, doc, is_learned = words[order], before[order], doc[order], is_learned[order]
+        words, before, times = words[order], before[order], times[order].astype(np.int64)
+        old = times > 0
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(words[is_learned], before[is_learned], hot, share, folder)
-            count, mixed = trie.look_up(words, before) if len(words) else (np.empty(0, np.int64), np.empty(0))
+            trie = Trie(words[old], before[old], times[old], hot, share, folder)
+            count, mixed = trie.look_up(words, before)
             del trie
-        if hot and len(words):  # a word's pairs can be new here while others of it are learned elsewhere
-            for w, n in hot.items():
-                at = np.searchsorted(words, np.uint64(w)), np.searchsorted(words, np.uint64(w), side="right")
-                count[at[0]:at[1]] = n
+        for w, n in hot.items():  # a word's pairs can be new here while others of it are learned elsewhere
+            at = np.searchsorted(words, np.uint64(w)), np.searchsorted(words, np.uint64(w), side="right")
+            count[at[0]:at[1]] = n
         alone = np.log10(LEAN * np.where(count > 0, share * count, unknown))
         score = np.where(np.isnan(mixed), alone, mixed)
         score -= np.where(words != np.uint64(END), np.log10(count + LEAN), 0.0)
-        base = np.log10((count + 1) / (total + distinct + 1))
-        sums = [np.bincount(doc, x, first) for x in (score, base, count > 0)]
-        ends = np.cumsum(blocks["docs"])
-        cut = lambda x, kind: [x[e - n:e].astype(kind).tobytes() for e, n in zip(ends, blocks["docs"])]
-        return pd.DataFrame({"block": blocks["block"], "score": cut(sums[0], "<f4"), "base": cut(sums[1], "<f8"),
-                             "known": cut(sums[2], "<u4"), "sent": blocks["sent"], "flags": blocks["flags"],
-                             "keys": blocks["keys"], "sizes": blocks["sizes"]})
+        scores, counts = np.empty(len(words), "<f4"), np.empty(len(words), "<i8")
+        scores[order], counts[order] = score, count
+        ends = np.cumsum(sizes)
+        blocks.loc[asked, "data"] = pd.Series([_packed((scores[e - n:e], 4), (counts[e - n:e], 8)) for e, n in zip(ends, sizes)],
+                                              index=sizes.index, dtype=object)
+        return blocks
 
     def total_up(answers: pd.DataFrame) -> pd.DataFrame:
-        head = answers[answers["sent"] > 0]
-        if head["sent"].sum() != len(answers):
+        head = answers[answers["n"] == 0]
+        if head["sent"].sum() != len(answers) - len(head):
             raise RuntimeError("a block lacks words: its task saw other rows when run again")
-        times = len(head)  # blocks with equal rows have equal names and sums
-        add = lambda name, kind: sum(np.frombuffer(x, kind).astype(np.float64) for x in answers[name]) / times
+        times = len(head)  # blocks with equal rows have equal names and answers
+        parts = answers[answers["n"] > 0].drop_duplicates("shard").sort_values("shard")
+        score, count = map(np.concatenate, zip(*(
+            _unpacked(data, n, ("<f4", 4), ("<i8", 8)) for n, data in zip(parts["n"], parts["data"]))))
         row = head.iloc[0]
-        n = len(row["keys"])
+        sizes = np.asarray(row["sizes"], np.int64)
+        pair, = _unpacked(row["data"], int(sizes.sum()), ("<u4", 4))
+        starts = np.cumsum(sizes) - sizes
+        add = lambda x: np.add.reduceat(x[pair], starts)
         found = pd.DataFrame({
-            "k": pd.Series(list(row["keys"]), dtype=object), "learned": np.unpackbits(np.frombuffer(row["flags"], np.uint8))[:n].astype(bool),
-            "n_tokens": row["sizes"], "n_known": add("known", "<u4").round().astype(np.int64), "train_tokens": total,
-            "base_score": add("base", "<f8"), "score": add("score", "<f4") - np.log10(texts + LEAN)})
+            "k": pd.Series(list(row["keys"]), dtype=object), "learned": np.unpackbits(np.frombuffer(row["flags"], np.uint8))[:len(sizes)].astype(bool),
+            "n_tokens": sizes, "n_known": add((count > 0).astype(np.int64)), "train_tokens": total,
+            "base_score": add(np.log10((count + 1) / (total + distinct + 1))),
+            "score": add(score.astype(np.float64)) - np.log10(texts + LEAN)})
         return pd.concat([found] * times)
 
-    sent = rows.mapInPandas(deal, f"shard int, block string, n int, docs int, flags binary, data binary, sent int, "
-                                  f"keys array<{key_type}>, sizes array<bigint>")
-    answers = sent.groupBy("shard").applyInPandas(
-        answer, f"block string, score binary, base binary, known binary, sent int, flags binary, keys array<{key_type}>, sizes array<bigint>")
+    kinds = f"shard int, block string, n int, data binary, sent int, flags binary, keys array<{key_type}>, sizes array<bigint>"
+    answers = rows.mapInPandas(deal, kinds).groupBy("shard").applyInPandas(answer, kinds)
     return answers.groupBy("block").applyInPandas(
         total_up, f"k {key_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     ).withColumnRenamed("k", key)
