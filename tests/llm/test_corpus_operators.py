@@ -212,6 +212,27 @@ def test_main_text(spark):
         "First long part of a text\nSecond long part of it", "", "", "<", "no tags"]
 
 
+BODY = "<h1>Head</h1><p>First long part of a text, with <a href=/>a link</a></p><p>Second long part of the same text</p>"
+BODY_TEXT = "Head\nFirst long part of a text, with a link\nSecond long part of the same text"
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<form id=aspnetForm><button>Go</button>", "<select><option>One</select></form>"), ("<div class='site no-sidebar'>", "</div>"),
+    ("<div class=widget>", "</div>"), ("<div class='has-sidebar'><div>", "</div></div>"), ("<article>", "</article>"), ("<main><div>", "</div></main>"), ("", "")])
+def test_what_wraps_the_page_stays(start, end):
+    page = f"<body>{start}<ul class=main-nav><li><a href=/>Home</a></ul>{BODY}<div class=site-footer>All rights</div>{end}"
+    assert html_text.main_text(page) == BODY_TEXT
+
+
+def test_a_footer_longer_than_the_article_goes():
+    assert html_text.main_text("<body><h1>Head</h1><p>Short</p><footer>All rights in <b>all</b> of this are reserved</footer>") == "Head\nShort"
+
+
+def test_some_text_stays_whatever_its_parts_are_called():
+    page = "<body><form><p>Some text of a page</p></form><div class=promo><p>as long as that</p></div><div id=menu><p>and a third</p></div>"
+    assert html_text.main_text(page) == "Some text of a page"
+
+
 def test_counts_follow_edits(spark, docs, ranks):
     whole = bpe.encoding_of(ranks)
     edits = F.expr("array(named_struct('at', 3, 'removed', 2, 'inserted', \"'ll  \"), "

@@ -3,7 +3,8 @@
 Every element of a page has a density: its characters for each tag in it, lowered by the share of
 characters and tags that belong to links. The main text is the element whose children have the
 highest sum of densities, widened while elements beside it are as dense as the sparsest element on
-the way from the body to it. What markup or names mark as something else is taken out before.
+the way from the body to it. What markup or names mark as something else is taken out before, unless
+it holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,10 +25,12 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 OTHER = frozenset("nav footer aside form button select dialog menu".split()) | RAW
-# Parts of class names, ids and roles of elements that hold no article text.
-OTHER_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|social|sponsor\w*|subscri\w+|toolbar|widget)(?:$|[^a-z])")
+# Class names, ids and roles of elements that hold no article text, alone or joined with words of place:
+# "site-footer" is one, but "no-sidebar" says something about an element that can hold anything.
+_OTHER = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav[a-z]*|"
+          r"newsletter|notices?|popup|promo[a-z]*|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|social|sponsor[a-z]*|subscri[a-z]+|toolbar|widget)")
+_PLACE = r"(?:area|bar|bottom|box|left|links|list|main|page|post|right|section|site|top|[0-9]+)"
+OTHER_NAME = re.compile(rf"(?<!\S)(?:{_PLACE}[-_]+)*{_OTHER}(?:[-_]+(?:{_OTHER}|{_PLACE}))*(?!\S)")
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 # An opening tag ends an open element of these kinds, up to the nearest of the last.
@@ -51,6 +55,11 @@ class Element:
             return False
         return self.tag in OTHER or self.tag == "header" and not self.in_article or bool(OTHER_NAME.search(self.names))
 
+    def kind(self) -> tuple[str, str]:
+        """Tag and name that elements marked as the same thing have in common."""
+        name = OTHER_NAME.search(self.names)
+        return self.tag, name[0].rstrip("-_0123456789") if name else ""
+
 
 def parse(page: str) -> Element:
     """The elements of ``page`` under one root. Tags that aren't closed end with what holds them."""
@@ -89,16 +98,45 @@ def parse(page: str) -> Element:
 
 
 def _in_order(root: Element) -> list[Element]:
-    """``root`` and the elements in it, but for those that are something else; parents first."""
+    """``root`` and the elements in it, parents first."""
     found, left = [], [root]
     while left:
         at = left.pop()
-        at.content = [x for x in at.content if isinstance(x, str) or not x.is_other() or _holds_article(x)]
         found.append(at)
         left += [x for x in reversed(at.content) if isinstance(x, Element)]
     return found
 
 
+def _take_out_others(root: Element) -> None:
+    """Take out what markup or names mark as something else.
+
+    Elements of one kind stay if they hold most of the page's text outside links, or if no text would
+    be left without them: then they wrap the article, whatever they are called. A single run of text,
+    like the footer of a page that says little, wraps nothing.
+    """
+    _sum_up(_in_order(root))
+    whole, stay = root.chars - root.link_chars, set()
+    while True:
+        others, held, wraps, left = set(), Counter(), set(), [root]
+        while left:
+            for x in left.pop().content:
+                if isinstance(x, str):
+                    continue
+                if x.is_other() and x.kind() not in stay and not _holds_article(x):
+                    others.add(x)
+                    held[x.kind()] += x.chars - x.link_chars
+                    if any(y.tag == "br" or y.tag not in INLINE for y in _in_order(x)[1:]):
+                        wraps.add(x.kind())
+                else:
+                    left.append(x)
+        kind, most = max(held.items(), key=lambda x: x[1], default=(None, 0))
+        if not most or (2 * most <= whole or kind not in wraps) and held.total() < whole:
+            break
+        stay.add(kind)
+    for above in {x.parent for x in others}:
+        above.content = [x for x in above.content if x not in others]
+
+
 def _holds_article(element: Element) -> bool:
     left = [element]
     while left:
@@ -109,8 +147,8 @@ def _holds_article(element: Element) -> bool:
     return False
 
 
-def _measure(elements: list[Element]) -> None:
-    """Sums and density of each element, children before their parents."""
+def _sum_up(elements: list[Element]) -> None:
+    """Characters and tags of each element, children before their parents."""
     for at in reversed(elements):
         own = sum(len("".join(x.split())) for x in at.content if isinstance(x, str))
         inner = [x for x in at.content if isinstance(x, Element)]
@@ -118,6 +156,11 @@ def _measure(elements: list[Element]) -> None:
         at.tags = sum(1 + x.tags for x in inner)
         at.link_chars = at.chars if at.tag == "a" else sum(x.link_chars for x in inner)
         at.link_tags = at.tags if at.tag == "a" else sum((x.tag == "a") + x.link_tags for x in inner)
+
+
+def _measure(elements: list[Element]) -> None:
+    """Sums and density of each element."""
+    _sum_up(elements)
     whole = elements[0]
     share = whole.link_chars / max(whole.chars, 1)
     for at in elements:
@@ -149,7 +192,9 @@ def _blocks(element: Element) -> Iterator[str]:
 
 def main_text(page: str | None) -> str:
     """The article of an HTML page, one line for each block; empty for null or without text."""
-    elements = _in_order(parse(page or ""))
+    root = parse(page or "")
+    _take_out_others(root)
+    elements = _in_order(root)
     _measure(elements)
     sums = [sum(x.density for x in at.content if isinstance(x, Element)) for at in elements]
     body = next((x for x in elements if x.tag == "body"), elements[0])
