@@ -224,6 +224,15 @@ def test_what_wraps_the_page_stays(start, end):
     assert html_text.main_text(page) == BODY_TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "section class=widget"])
+@pytest.mark.parametrize("start, end", [("", ""), ("<li>", "</li>")])
+def test_all_entries_of_a_page_are_its_text(tag, start, end):
+    entries = [[f"Entry {i} says that something has happened", f"and {i} more words about it"] for i in range(4)]
+    page = "".join(f"{start}<{tag}><p>{a}</p><p>{b}</p></{tag.split()[0]}>{end}" for a, b in entries)
+    nav = "<nav><a href=/>Home</a></nav>"
+    assert html_text.main_text(f"<body>{nav}<div>{page}</div><footer>All rights</footer>") == "\n".join(sum(entries, []))
+
+
 def test_a_footer_longer_than_the_article_goes():
     assert html_text.main_text("<body><h1>Head</h1><p>Short</p><footer>All rights in <b>all</b> of this are reserved</footer>") == "Head\nShort"
 
@@ -233,6 +242,11 @@ def test_some_text_stays_whatever_its_parts_are_called():
     assert html_text.main_text(page) == "Some text of a page"
 
 
+def test_short_parts_of_an_article_stay():
+    page = f"<body><article><header><h1>Title</h1></header><div><div>{BODY}</div></div><p>The end</p></article><div><a href=/>More</a></div>"
+    assert html_text.main_text(page) == f"Title\n{BODY_TEXT}\nThe end"
+
+
 def test_counts_follow_edits(spark, docs, ranks):
     whole = bpe.encoding_of(ranks)
     edits = F.expr("array(named_struct('at', 3, 'removed', 2, 'inserted', \"'ll  \"), "

@@ -2,9 +2,9 @@
 
 Every element of a page has a density: its characters for each tag in it, lowered by the share of
 characters and tags that belong to links. The main text is the element whose children have the
-highest sum of densities, widened while elements beside it are as dense as the sparsest element on
-the way from the body to it. What markup or names mark as something else is taken out before, unless
-it holds most of the page's text.
+highest sum of densities, widened to the outermost one that has a heading, or an element as dense as
+the sparsest on the way from the body, beside that way. What markup or names mark as something else is
+taken out before, unless it holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _PLACE = r"(?:area|bar|bottom|box|left|links|list|main|page|post|right|section|s
 OTHER_NAME = re.compile(rf"(?<!\S)(?:{_PLACE}[-_]+)*{_OTHER}(?:[-_]+(?:{_OTHER}|{_PLACE}))*(?!\S)")
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+# Headings belong to the text beside them, though they are short. Headers outside of articles are taken out.
+HEADING = frozenset("h1 h2 header".split())
 # An opening tag ends an open element of these kinds, up to the nearest of the last.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
         "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
@@ -190,6 +192,14 @@ def _blocks(element: Element) -> Iterator[str]:
             left += [*reversed(at.content or [" "] if at.tag == "br" else at.content)]
 
 
+def _belongs(part: Element | str, above: Element, least: float) -> bool:
+    """Whether ``part`` of ``above`` is main text: dense enough, a heading, or a paragraph of an article."""
+    if isinstance(part, str):
+        return len("".join(part.split())) >= max(least, 1)
+    in_article = above.in_article or above.tag in ("article", "main")
+    return part.chars > 0 and (part.density >= least or part.tag in HEADING or in_article and part.tag == "p")
+
+
 def main_text(page: str | None) -> str:
     """The article of an HTML page, one line for each block; empty for null or without text."""
     root = parse(page or "")
@@ -197,19 +207,17 @@ def main_text(page: str | None) -> str:
     elements = _in_order(root)
     _measure(elements)
     sums = [sum(x.density for x in at.content if isinstance(x, Element)) for at in elements]
-    body = next((x for x in elements if x.tag == "body"), elements[0])
-    best = elements[max(range(len(elements)), key=lambda i: (sums[i], -i))]
-    path, up = [best], best.parent
-    while up:
-        path.append(up)
-        up = up.parent
-    least = min((x.density for x in path), default=0.0)
-    named = next((x for x in path if x.tag in ("article", "main")), None)
-    if named is None:
-        while best is not body and best.parent and (best.tag in INLINE or any(
-                x is not best and isinstance(x, Element) and x.chars and x.density >= least for x in best.parent.content)):
-            best = best.parent
-    return "\n".join(_blocks(named or best))
+    best = elements[max(range(len(elements)), key=lambda i: (sums[i], elements[i].tag in ("article", "main"), -i))]
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    least = min(x.density for x in path)
+    for at, above in zip(path, path[1:]):
+        if at.tag == "body":
+            break
+        if at is best and at.tag in INLINE or any(x is not at and _belongs(x, above, least) for x in above.content):
+            best = above
+    return "\n".join(_blocks(best))
 
 
 def extracted(page: str | Column) -> Column:
