@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from trapcast.llm import bpe, chat, decontaminate, html_text, language, quality, scoring, sharding, simhash, token_counts
+from trapcast.llm import bpe, chat, decontaminate, html_text, jobs, language, quality, scoring, sharding, simhash, token_counts
 
 LINE = "the cat sat on the mat and the dog lay by the door while rain fell on the old town"
 TEXTS = [
@@ -156,6 +156,19 @@ def test_languages(spark):
     assert not other[100].certain and not other[101].certain and other[100].language is None
 
 
+def test_markup_and_address_tell_the_language(spark, tmp_path):
+    spark.createDataFrame([("aaaa bbbb", "en"), ("cccc dddd", "de")], "text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [(i, f"https://user@H{i}.Example.de:80/x", "<html><p>cccc") for i in range(30)]
+    rows += [(i, f"http://h{i}.example.com./", "<html class=a lang='en-GB'><p>aaaa") for i in range(30, 60)]
+    rows += [(60, "//new.example.de?a=//b.com", "<html><p>zzzz"), (61, "http://10.0.0.1/", '<HTML xml:lang="DE"><p>zzzz'), (62, None, None)]
+    spark.createDataFrame(rows, "page_id int, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r for r in jobs.page_languages(spark, str(tmp_path)).collect()}
+    assert len(found) == 63
+    assert found[0][1:5] == (None, "h0.example.de", "de", "de") and found[30][1:5] == ("en", "h30.example.com.", "com", "en")
+    assert found[60][1:5] == (None, "new.example.de", "de", "de") and found[61][1:5] == ("de", "10.0.0.1", None, "de")
+    assert found[62][1:5] == (None, None, None, None) and not found[62].kept
+
+
 def test_scores_are_those_of_the_counts(docs):
     found = scoring.score_texts(docs, F.col("doc_id") != 7, shard_tokens=700).collect()
     split = lambda t: [*(t or "").encode().lower().split(), None]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.llm import bpe, chat, decontaminate, html_text, language, quality, scoring, sharding, simhash
+from trapcast.session import materialize
 
 SHARDS = 40
 
@@ -34,6 +35,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.col("found.certain").alias("kept"))
 
 
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every page, from its main text, its markup and its address.
+
+    The byte pairs are learned from the labelled documents, so what a page declares is evidence alone.
+    """
+    host = language.host_of("url")
+    pages = _table(spark, base_dir, "pages").select(
+        "page_id", html_text.extracted("html").alias("text"), language.declared_in("html").alias("declared"),
+        host.alias("host"), language.suffix_of(host).alias("suffix"))
+    found = language.identify(materialize(spark, pages, "page-texts"), *language.fit_pairs(_table(spark, base_dir, "documents")),
+                              declared="declared", host="host", suffix="suffix")
+    return found.select("page_id", "declared", "host", "suffix", "found.language", "found.probability", F.col("found.certain").alias("kept"))
+
+
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard and slot of every document, and its shard if there were one more."""
     found = sharding.assign_shards(_table(spark, base_dir, "documents"), SHARDS)

@@ -31,6 +31,22 @@ DECLARED_RIGHT = 0.9
 LEAST_CERTAIN, LEAST_LIKELY = 0.5, 0.0
 
 
+def declared_in(page: str | Column) -> Column:
+    """The language that the ``<html>`` tag of a page declares, without its region; null for none."""
+    tag = F.regexp_extract(page, r"(?i)<html(?=\s)([^>]*)>", 1)
+    return F.nullif(F.lower(F.regexp_extract(tag, r"""(?i)\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]+)""", 1)), F.lit(""))
+
+
+def host_of(address: str | Column) -> Column:
+    """The host of a web address in small letters, or null."""
+    return F.nullif(F.lower(F.regexp_extract(address, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit(""))
+
+
+def suffix_of(host: str | Column) -> Column:
+    """What follows the last dot of a host name; null for numeric addresses and names without a dot."""
+    return F.nullif(F.regexp_extract(host, r"\.([^.0-9][^.]*)\.?$", 1), F.lit(""))
+
+
 def byte_pairs(text: str | None) -> Iterator[np.ndarray]:
     """Numbers of the byte pairs of ``text``, A-Z lowered, in arrays of bounded length."""
     data = np.frombuffer((text or "").encode().lower(), np.uint8).astype(np.uint16)
