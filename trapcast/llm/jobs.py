@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.llm import bpe, chat, decontaminate, html_text, language, quality, scoring, sharding, simhash
+from trapcast.llm import bpe, chat, decontaminate, html_text, language, periodic, quality, scoring, sharding, simhash
+from trapcast.llm.plans import computed_once
 from trapcast.session import materialize
 
 SHARDS = 40
@@ -109,3 +110,15 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, base_dir, "pages").select("page_id", "url", html_text.extracted("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of every document, with digests of all runs and of the text without them."""
+    found = computed_once(docs.select("doc_id", periodic.periodic_runs(docs).alias("found")), "found").select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    by_length = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"], r["period"])))
+    return found.withColumn("longest", by_length).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "longest.start", (-F.col("longest.shortness")).alias("length"),
+        "longest.period", F.expr("-1000 * longest.shortness div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"), "n_words")
