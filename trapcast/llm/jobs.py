@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.llm import bpe, chat, decontaminate, html_text, language, periodic, quality, scoring, sharding, simhash
+from trapcast.llm import bpe, chat, decontaminate, html_text, language, negatives, periodic, quality, scoring, sharding, simhash
 from trapcast.llm.plans import computed_once
 from trapcast.session import materialize
 
@@ -122,3 +122,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "longest.period", F.expr("-1000 * longest.shortness div longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"), "n_words")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth embedding and its five closest ones of the same label."""
+    return negatives.hard_negatives(negatives.usable(embeddings), F.col("id") % 50 == 0)
