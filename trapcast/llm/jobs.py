@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.llm import bpe, chat, decontaminate, html_text, language, negatives, periodic, quality, scoring, sharding, simhash
+from trapcast.llm import bpe, chat, decontaminate, html_text, language, negatives, periodic, quality, scoring, sharding, simhash, substrings
 from trapcast.llm.plans import computed_once
 from trapcast.session import materialize
 
@@ -127,3 +127,11 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def hard_negatives(embeddings: DataFrame) -> DataFrame:
     """Hard negatives for every fiftieth embedding and its five closest ones of the same label."""
     return negatives.hard_negatives(negatives.usable(embeddings), F.col("id") % 50 == 0)
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document occurs again in the corpus, and a digest of the rest."""
+    found = substrings.repeats(_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", F.length("content").cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2(substrings.kept(), 256).alias("kept_sha256"))
