@@ -41,8 +41,8 @@ def test_merged_transforms_find_all_repeated_windows():
             assert [f.tolist() for f in substrings.repeated_windows(texts, counts, 20, 5, shard)] == want
 
 
-@pytest.mark.parametrize("frequent, block", [(10_000, 1 << 21), (2, 2_000)])
-def test_repeated_passages_are_those_of_all_windows(spark, monkeypatch, frequent, block):
+@pytest.mark.parametrize("frequent, crowded", [(10_000, 1 << 18), (2, 2_000)])
+def test_repeated_passages_are_those_of_all_windows(spark, monkeypatch, frequent, crowded):
     monkeypatch.setattr(substrings, "FREQUENT", frequent)
     rng = random.Random(7)
     some = lambda n: "".join(rng.choices("abcdefgh ïł語", k=n))
@@ -51,7 +51,7 @@ def test_repeated_passages_are_those_of_all_windows(spark, monkeypatch, frequent
              passage[:230], passage * 2, some(150) + long[100:240] + some(90), *(some(rng.randrange(150)) + passage + some(90) for _ in range(30))]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, some(500), None), (None, long, None), (4, texts[4], "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, spans string")
-    found = substrings.repeats(docs, block=block).withColumn("kept", substrings.kept()).collect()
+    found = substrings.repeats(docs, crowded=crowded).withColumn("kept", substrings.kept()).collect()
     contents = [(t or "").encode() for _, t, _ in rows]
     want = Counter((key, t, bytes(np.frombuffer(t, np.uint8)[~hit]))
                    for (key, _, _), t, hit in zip(rows, contents, windows_found(contents, 200)))

@@ -12,7 +12,7 @@ Every string of ``length`` bytes (a window) that starts twice is found in three
 3. Windows that start twice go back to all places of their piece.
 
 A gram with very many different pieces, such as the border of a passage that countless texts share,
-doesn't fit into a task. Its windows are counted one by one in a shuffle instead.
+would fill a task. Its windows are counted one by one in a shuffle instead.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ from trapcast.session import materialize
 
 LENGTH = 200
 GRAM = 40
-STRIDE = 25
+STRIDE = 50
 # Bytes of a text that are cut into pieces at once; grams are told apart by more bits than this takes.
 CHUNK = 1 << 18
 # Windows of the longest piece; only a text that repeats itself has longer ones.
 WINDOWS = 1_000
-# Bytes that are indexed as one shard, and bytes whose shards are merged. The pieces of a gram with more
-# bytes than a block are not merged but counted.
-SHARD = 1 << 19
-BLOCK = 1 << 21
+# Bytes that are indexed as one shard, and bytes whose shards are merged; small ones stay in the caches.
+# If the pieces of one gram have more bytes than a block, their windows are counted instead.
+SHARD = 1 << 17
+BLOCK = 1 << 18
 # Values that hold at least one in so many rows are joined by broadcast, so there are at most that many.
 FREQUENT = 10_000
 
@@ -110,50 +110,62 @@ def pieces(text: bytes, length: int = LENGTH, gram: int = GRAM) -> Iterator[tupl
         yield start + begin, windows, np.repeat(keys, parts).view(np.int64), own.view(np.int64), np.repeat(again, parts)
 
 
-def _order(names: np.ndarray) -> np.ndarray:
-    """The stable order of names below 2^32, by counting."""
-    order = np.argsort((names & 0xFFFF).astype(np.uint16), kind="stable")
-    high = (names >> 16).astype(np.uint16)
-    return order[np.argsort(high[order], kind="stable")] if high.any() else order
+def _order(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of names below 2^32, and the names in it."""
+    # Sorting names with their places appended is much faster than argsort.
+    found = names.astype(np.uint64) << np.uint64(32) | np.arange(len(names), dtype=np.uint64)
+    found.sort()
+    halves = found.view(np.uint32).reshape(-1, 2)
+    return halves[:, 0].astype(np.int64), halves[:, 1]
+
+
+def _named(hashes: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for ``hashes``, the same for equal ones."""
+    low = _order(hashes & np.uint64(0xFFFFFFFF))[0]
+    order = low[_order((hashes >> np.uint64(32))[low])[0]]
+    names = np.empty(len(hashes), np.uint32)
+    names[order] = np.cumsum(np.diff(hashes[order], prepend=hashes[order[:1]]) != 0)
+    return names
 
 
 def merge(transforms: list[np.ndarray], passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The interleaving of sorted shards, and where suffixes begin that differ from the one before.
 
     ``transforms`` holds for each shard the block before each suffix, in the shard's own order. The result
-    names the shard of each suffix; suffixes of a shard keep their order.
+    gives for each suffix its place in the shards laid end to end, where suffixes of a shard keep their order.
     """
     blocks = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    interval, preceding = np.zeros(len(blocks), np.int64), np.empty_like(blocks)
+    shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
+    interval, place = np.zeros(len(blocks), np.uint32), np.arange(len(blocks))
     for _ in range(passes):
-        preceding[np.argsort(shard, kind="stable")] = blocks
-        order = _order(preceding)
-        block, before = preceding[order], interval[order]
+        order, block = _order(blocks[place])
+        before = interval[order]
         differs = np.append(True, (block[1:] != block[:-1]) | (before[1:] != before[:-1]))
-        shard, interval = shard[order], np.cumsum(differs)
-    return shard, np.flatnonzero(differs)
+        interval = np.cumsum(differs, dtype=np.uint32)
+        if len(transforms) > 1:
+            shard = shard[order]
+            place[_order(shard)[0]] = np.arange(len(blocks))
+    return place, np.flatnonzero(differs)
 
 
 def repeated_windows(texts: list[bytes], counts: np.ndarray, length: int = LENGTH, stride: int = STRIDE, shard: int = SHARD) -> list[np.ndarray]:
     """For each text, where windows start that start elsewhere, too. A text counts ``counts`` times."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
-    octets = np.frombuffer(b"".join(texts) + bytes(stride), np.uint8)
+    octets = np.frombuffer(b"".join(texts) + bytes(stride - 1), np.uint8)
     place, own = np.arange(ends[-1]), np.repeat(np.arange(len(texts)), sizes)
     within = place - (ends - sizes)[own]
     # The block before the first one of a text is its last one, so each suffix is preceded by one other.
     before = np.where(within >= stride, place - stride, place - stride + sizes[own])
-    names = np.unique(_grams(octets[:-1], stride), return_inverse=True)[1]
+    names = _named(_grams(octets, stride))
     orders = []
     for some in np.split(place, np.flatnonzero(np.diff(((ends - sizes) // shard)[own])) + 1):
         for _ in range(length // stride):
             some = before[some]
-            some = some[_order(names[some])]
+            some = some[_order(names[some])[0]]
         orders.append(some)
-    shards, first = merge([names[before[o]] for o in orders], length // stride)
-    suffix = np.empty_like(place)
-    suffix[np.argsort(shards, kind="stable")] = np.concatenate(orders)
+    merged, first = merge([names[before[o]] for o in orders], length // stride)
+    suffix = np.concatenate(orders)[merged]
     starts = within + length <= sizes[own]
     times = np.add.reduceat(np.where(starts, counts[own], 0)[suffix], first)
     again = np.zeros(len(place), bool)
@@ -252,7 +264,7 @@ def _joined(spans: str) -> Column:
     return joined(spans)
 
 
-def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, block: int = BLOCK) -> DataFrame:
+def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = BLOCK) -> DataFrame:
     """``key``, ``content`` and ``spans`` for each row of ``docs``.
 
     ``content`` is the text in UTF-8, empty for null. ``spans`` are the bytes of it, from ``start`` to before
@@ -278,10 +290,10 @@ def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: in
     texts = materialize(spark, rows.join(asked, ROW).select(F.inline(parts)), "kinds")
 
     sizes = texts.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum(F.length("content")).alias("size"))
-    crowded = materialize(spark, sizes.where(F.col("size") > block), "grams")
-    found = _merged(texts.join(crowded, "gram", "left_anti"), length)
-    if not crowded.isEmpty():
-        found = found.unionByName(_counted(_looked_up(texts, crowded, ["gram"], "kinds").drop("kinds", "size"), length))
+    apart = materialize(spark, sizes.where(F.col("size") > crowded), "grams")
+    found = _merged(texts.join(apart, "gram", "left_anti"), length)
+    if not apart.isEmpty():
+        found = found.unionByName(_counted(_looked_up(texts, apart, ["gram"], "kinds").drop("kinds", "size"), length))
     found = materialize(spark, found.where(F.size("spans") > 0), "spans")
 
     moved = F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"), (s["stop"] + F.col("start")).alias("stop")))
