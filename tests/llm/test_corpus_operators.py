@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -274,3 +275,51 @@ def test_counts_follow_edits(spark, docs, ranks):
         assert r.edited.text == text
         assert (r.before, r.after) == (len(whole.encode_ordinary(r.text or "")), len(whole.encode_ordinary(text)))
     assert next(r.edited.n_encoded for r in found if r.doc_id == 14) < 5_000
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div>", "</div>"), ("<form id=page>", "</form>")])
+@pytest.mark.parametrize("other", ["<section id=comments>{}</section>", "<div class=comment-list>{}</div>", "<footer>{}</footer>", "<div class=sidebar>{}</div>"])
+@pytest.mark.parametrize("tag", ["p", "article class=comment"])
+def test_comments_longer_than_the_article_go(start, end, other, tag):
+    said = "".join(f"<{tag}>Reader {i} says a good deal about this text and some other things</{tag.split()[0]}>" for i in range(12))
+    assert html_text.main_text(f"<body>{start}{BODY}{end}{other.format(said)}") == BODY_TEXT
+
+
+def test_broken_markup_takes_seconds():
+    page = "<p>start" + "<b>" * 100_000 + "text" + "</i><div>x</div>" * 20_000 + "<a " * 100_000
+    assert html_text.main_text(page).startswith("start")
+
+
+def test_texts_of_any_length(spark, ranks):
+    long = " " * 2_000_000 + "x"
+    docs = spark.createDataFrame([(1, long)], "doc_id int, text string")
+    row = bpe.decode(bpe.encode(docs, ranks), ranks).first()
+    assert bytes(row.decoded) == long.encode()
+    assert token_counts.count_tokens(docs, ranks).select(token_counts.n_tokens("tree")).first()[0] == len(row.ids)
+    turns = docs.select(F.lit(1).alias("conv_id"), F.lit(1).alias("turn"), F.lit("assistant").alias("role"), "text")
+    assert chat.read_back(chat.format_turns(turns, ranks), ranks).first().loss_chars == len(long)
+
+
+def test_language_follows_the_amount_of_evidence(spark):
+    texts = {"en": "the and of to in that with for this", "de": "der die und das nicht ist ein zu mit"}
+    rows = [(10 * k + i, f"{t} {i}", lang, "h") for k, (lang, t) in enumerate(texts.items()) for i in range(5)]
+    asked = [(90, "in", "de", None), (91, "in", "en", None), (92, "Wszyscy ludzie rodzą się wolni", "en", None), (93, "der die und das nicht", "en", "h")]
+    docs = spark.createDataFrame(rows + asked, "doc_id int, text string, lang string, source string")
+    languages, pairs, least = language.fit_pairs(docs.where("doc_id < 50"))
+    found = {r.doc_id: r.found for r in language.identify(docs, languages, pairs, least).collect()}
+    assert (found[90].language, found[91].language, found[93].language) == ("de", "en", "de")
+    assert not found[92].certain and all(found[i].certain for i, *_ in rows)
+    # The same by Bayes' rule in plain Python.
+    logs = {i: [float(pairs[np.concatenate(list(language.byte_pairs(t)))].mean(axis=0)[k]) * min(50, len(t.encode()) - 1) * math.log(10)
+                for k in range(2)] for i, t, *_ in rows + asked}
+    share = lambda x: [math.exp(v - max(x)) / sum(math.exp(w - max(x)) for w in x) for v in x]
+    by_host = defaultdict(lambda: [0.0, 0.0])
+    for i, _, _, host in rows + asked:
+        by_host[host] = [a + b for a, b in zip(by_host[host], share(logs[i]))]
+    every = [sum(h[k] for h in by_host.values()) for k in range(2)]
+    overall = [(n + 1) / (sum(every) + 2) for n in every]
+    for i, _, told, host in rows + asked:
+        own = by_host[host]
+        prior = [(own[k] + language.LEAN * overall[k]) / (sum(own) + language.LEAN) for k in range(2)]
+        p = share([logs[i][k] + math.log(prior[k]) + math.log(0.9 if languages[k] == told else 0.1) for k in range(2)])
+        assert found[i].probability == pytest.approx(max(p), rel=1e-4)

@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text in a block; the memory of a task follows it.
 BLOCK_CHARS = 8_000_000
+# Pre-tokens whose ids a task remembers, and bytes of the longest of them.
+REMEMBERED, REMEMBERED_BYTES = 300_000, 64
 # A byte that UTF-8 never uses, between packed words.
 BETWEEN = b"\xff"
 
@@ -52,6 +54,30 @@ def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class Encoder:
+    """Ids of pre-tokens and texts of any length.
+
+    Texts are cut here, as the encoder's own splitting fails on a million spaces.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.split, self.merge, self.known = regex.compile(PATTERN).findall, encoding_of(ranks)._encode_single_piece, {}
+
+    def word(self, word: bytes) -> list[int]:
+        """The ids of one pre-token."""
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.merge(word)
+            if len(word) <= REMEMBERED_BYTES:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[word] = ids
+        return ids
+
+    def text(self, text: str) -> list[int]:
+        return [i for word in self.split(text) for i in self.word(word.encode())]
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, compressed with equal bytes of all numbers together."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
@@ -97,7 +123,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     """``key`` and ``ids`` (array of int) for each row of ``docs``.
 
     The ids are those of encoding the whole text at once without special tokens. A null or empty
-    text has no ids. Repeated and null keys keep their rows; other columns are left out. ``shards``
+    text has no ids, and a text may have any length. Repeated and null keys keep their rows; other columns are left out. ``shards``
     is the number of groups of pre-tokens, by default the session's number of shuffle partitions.
     """
     spark = docs.sparkSession
@@ -129,16 +155,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
                 yield pd.DataFrame(rows, columns=["shard", "block", "words"])
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoding_of(vocabulary.value)
-        known: dict[bytes, list[int]] = {}
+        encoder = Encoder(vocabulary.value)
         for batch in batches:
             for shard, block, packed in zip(batch["shard"], batch["block"], batch["words"]):
-                found = []
-                for word in _unpack_words(packed):
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = known[word] = encoder.encode_ordinary(word.decode())
-                    found.append(ids)
+                found = [encoder.word(word) for word in _unpack_words(packed)]
                 yield pd.DataFrame({
                     "shard": [shard], "block": [block], "counts": [_pack(np.array([len(x) for x in found]))],
                     "ids": [_pack(np.array([i for x in found for i in x], np.uint32))]})

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trapcast.llm.bpe import encoding_of
+from trapcast.llm.bpe import Encoder
 
 MARKS = ("[INST]", "[/INST]", "</s>")
 # A mark's string, with any number of escapes after its first character.
@@ -41,14 +41,15 @@ def format_turns(turns: DataFrame, ranks: dict[bytes, int], conversation: str =
     Columns ``conversation``, ``position`` (from 1), ``role``, ``ids``, ``first`` (tokens of the turns
     before) and ``loss_first`` to before ``loss_last``, where the loss applies in the conversation's
     tokens; these two are equal for turns without loss. Null roles and texts are empty, null orders
-    come first, and turns with equal order follow by role and text. Other columns are left out.
+    come first, and turns with equal order follow by role and text. A text may have any length. Other
+    columns are left out.
     """
     table = turns.sparkSession.sparkContext.broadcast(ranks)
     mark = max(ranks.values()) + 2  # the id after the vocabulary is that of its end of text
 
     @F.pandas_udf("struct<ids: array<int>, before: int, text: int>")
     def encode(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        ids_of = encoding_of(table.value).encode_ordinary
+        ids_of = Encoder(table.value).text
         for roles, texts in columns:
             rows = []
             for r, t in zip(roles, texts):

@@ -4,7 +4,7 @@ Every element of a page has a density: its characters for each tag in it, lowere
 characters and tags that belong to links. The main text is the element whose children have the
 highest sum of densities, widened to the outermost one that has a heading, or an element as dense as
 the sparsest on the way from the body, beside that way. What markup or names mark as something else is
-taken out before, unless it holds most of the page's text.
+taken out before, however long it is, unless it wraps the article.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ _PLACE = r"(?:area|bar|bottom|box|left|links|list|main|page|post|right|section|s
 OTHER_NAME = re.compile(rf"(?<!\S)(?:{_PLACE}[-_]+)*{_OTHER}(?:[-_]+(?:{_OTHER}|{_PLACE}))*(?!\S)")
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+# Of these, the ones that stand beside an article and never around it, and those of an article's own comments.
+BESIDE = re.compile(r"(?<![a-z])(?:breadcrumb|comment|disqus|footer|header|menu|nav|related|repl(?:y|ies)|sidebar)")
+COMMENT = re.compile(r"(?<!\S)(?:comments?|repl(?:y|ies))(?:[-_](?:body|box|[0-9]+))?(?!\S)")
 # Headings belong to the text beside them, though they are short. Headers outside of articles are taken out.
 HEADING = frozenset("h1 h2 header".split())
 # An opening tag ends an open element of these kinds, up to the nearest of the last.
@@ -53,9 +56,17 @@ class Element:
 
     def is_other(self) -> bool:
         """Whether markup says that this is not part of an article."""
-        if self.tag in ("html", "body", "article", "main"):
+        if self.tag in ("html", "body", "main"):
             return False
-        return self.tag in OTHER or self.tag == "header" and not self.in_article or bool(OTHER_NAME.search(self.names))
+        if self.tag == "article":
+            return bool(COMMENT.search(self.names))
+        named = OTHER_NAME.search(self.names)
+        return self.tag in OTHER or self.tag == "header" and not self.in_article or bool(named) and not (self.in_article and "header" in named[0])
+
+    def can_wrap(self) -> bool:
+        """Whether an element that is marked as something else could still hold the article."""
+        named = OTHER_NAME.search(self.names)
+        return self.tag not in OTHER - {"form", "dialog"} | {"header", "article"} and not (named and BESIDE.search(named[0]))
 
     def kind(self) -> tuple[str, str]:
         """Tag and name that elements marked as the same thing have in common."""
@@ -66,8 +77,22 @@ class Element:
 def parse(page: str) -> Element:
     """The elements of ``page`` under one root. Tags that aren't closed end with what holds them."""
     root = at = Element("html")
-    position, end = 0, len(page)
+    position, end, last = 0, len(page), page.rfind(">")
+    opened: Counter[str] = Counter()
+
+    def leave(up: Element) -> Element:
+        """What holds ``up``, which ends with all that is open in it."""
+        inner = at
+        while inner is not up:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        opened[up.tag] -= 1
+        return up.parent or root
+
     while position < end:
+        if position > last:
+            at.content.append(html.unescape(page[position:]))
+            break
         m = MARKUP.match(page, position)
         position = m.end()
         closing, tag, rest = m[1], m[2], m[3]
@@ -77,25 +102,28 @@ def parse(page: str) -> Element:
             continue
         tag = tag.lower()
         if closing:
-            up = at
-            while up and up.tag != tag:
-                up = up.parent
-            at = up.parent or root if up else at
+            if opened[tag] > 0:
+                up = at
+                while up.tag != tag:
+                    up = up.parent
+                at = leave(up)
             continue
         if tag == "html":
             continue
         among, within = ENDS.get(tag, ({"p"}, {"body"}) if tag not in INLINE and tag not in VOID | RAW else (set(), set()))
-        up = at
-        while up and up.tag not in among and up.tag not in within and (among != {"p"} or up.tag in INLINE):
-            up = up.parent
-        if up and up.tag in among:
-            at = up.parent
+        if any(opened[x] > 0 for x in among):
+            up = at
+            while up and up.tag not in among and up.tag not in within and (among != {"p"} or up.tag in INLINE):
+                up = up.parent
+            if up and up.tag in among:
+                at = leave(up)
         new = Element(tag, " ".join(x for found in NAMES.findall(rest) for x in found if x).lower(), at)
         if tag in RAW and not rest.endswith("/"):
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
             position = close.end() if close else end
         elif tag not in VOID and not rest.endswith("/"):
             at = new
+            opened[tag] += 1
     return root
 
 
@@ -109,46 +137,50 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _wrappers(root: Element) -> set[Element]:
+    """Elements around an article or the page's first heading of the highest rank, if they can wrap one."""
+    beside, inner, heads = set(), [], []
+    for x in _in_order(root):
+        if x.parent in beside or x.is_other() and not x.can_wrap():
+            beside.add(x)
+        elif x.tag in ("article", "main"):
+            inner.append(x)
+        elif re.fullmatch("h[1-6]", x.tag):
+            heads.append(x)
+    found: set[Element] = set()
+    for x in [*inner, *sorted(heads, key=lambda x: x.tag)[:1]]:
+        while x.parent and x.parent not in found:
+            x = x.parent
+            found.add(x)
+    return found
+
+
 def _take_out_others(root: Element) -> None:
-    """Take out what markup or names mark as something else.
+    """Take out what markup or names mark as something else, but for what wraps the article.
 
-    Elements of one kind stay if they hold most of the page's text outside links, or if no text would
-    be left without them: then they wrap the article, whatever they are called. A single run of text,
-    like the footer of a page that says little, wraps nothing.
+    If no text would be left, the kind of element with the most text stays; one that can wrap an
+    article comes first.
     """
     _sum_up(_in_order(root))
-    whole, stay = root.chars - root.link_chars, set()
+    whole, stay, wrappers = root.chars - root.link_chars, set(), _wrappers(root)
     while True:
-        others, held, wraps, left = set(), Counter(), set(), [root]
+        others, held, left = set(), Counter(), [root]
         while left:
             for x in left.pop().content:
                 if isinstance(x, str):
                     continue
-                if x.is_other() and x.kind() not in stay and not _holds_article(x):
+                if x.is_other() and x not in wrappers and x.kind() not in stay:
                     others.add(x)
-                    held[x.kind()] += x.chars - x.link_chars
-                    if any(y.tag == "br" or y.tag not in INLINE for y in _in_order(x)[1:]):
-                        wraps.add(x.kind())
+                    held[x.can_wrap(), x.kind()] += x.chars - x.link_chars
                 else:
                     left.append(x)
-        kind, most = max(held.items(), key=lambda x: x[1], default=(None, 0))
-        if not most or (2 * most <= whole or kind not in wraps) and held.total() < whole:
+        if not held.total() or held.total() < whole:
             break
-        stay.add(kind)
+        stay.add(max((k for k in held if held[k]), key=lambda k: (k[0], held[k]))[1])
     for above in {x.parent for x in others}:
         above.content = [x for x in above.content if x not in others]
 
 
-def _holds_article(element: Element) -> bool:
-    left = [element]
-    while left:
-        at = left.pop()
-        if at.tag in ("article", "main"):
-            return True
-        left += [x for x in at.content if isinstance(x, Element)]
-    return False
-
-
 def _sum_up(elements: list[Element]) -> None:
     """Characters and tags of each element, children before their parents."""
     for at in reversed(elements):

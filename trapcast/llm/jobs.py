@@ -56,8 +56,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
-def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Number of tokens and SHA-256 of ids and decoded bytes for each row of ``encoded``."""
+def token_digests(encoded: DataFrame, ranks: dict[bytes, int], *more: str) -> DataFrame:
+    """Number of tokens and SHA-256 of ids and decoded bytes for each row of ``encoded``, and columns ``more``."""
     numbers = encoded.sparkSession.sparkContext.broadcast([str(i) for i in range(max(ranks.values()) + 1)])
 
     @F.pandas_udf("string")
@@ -67,7 +67,7 @@ def token_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     return bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

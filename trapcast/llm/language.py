@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trapcast.llm.plans import computed_once
 from trapcast.operators.joins import broadcast_if_small
+from trapcast.session import materialize
 
 PAIRS = 1 << 16
 # Bytes of a text that are looked up at once.
@@ -27,8 +28,10 @@ INDEPENDENT = 50.0
 LEAN = 20.0
 # Probability that markup declares the right language.
 DECLARED_RIGHT = 0.9
-# Least probability of the best language, and least average of log10 P(pair) against equal odds.
-LEAST_CERTAIN, LEAST_LIKELY = 0.5, 0.0
+# Least probability of the best language.
+LEAST_CERTAIN = 0.5
+# Share of the labelled texts of a language whose bytes are too unlikely to tell it from an unknown one.
+UNLIKELY = 0.001
 
 
 def declared_in(page: str | Column) -> Column:
@@ -55,11 +58,11 @@ def byte_pairs(text: str | None) -> Iterator[np.ndarray]:
         yield (run[:-1] << 8) | run[1:]
 
 
-def fit_pairs(docs: DataFrame, text: str = "text", label: str = "lang") -> tuple[list[str], np.ndarray]:
-    """The languages of ``label`` and log10 P(byte pair | language), from all labelled documents.
+def fit_pairs(docs: DataFrame, text: str = "text", label: str = "lang") -> tuple[list[str], np.ndarray, list[float]]:
+    """The languages of ``label``, log10 P(byte pair | language), and the least mean of it that a text needs.
 
-    Null and empty labels teach nothing. What reaches the driver is one count for each pair of
-    bytes and language.
+    All labelled documents teach; null and empty labels don't. What reaches the driver is one count for
+    each pair of bytes and language, and one number for each language.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,25 +81,32 @@ def fit_pairs(docs: DataFrame, text: str = "text", label: str = "lang") -> tuple
     found = rows.toPandas()
     languages = sorted(found["lang"].unique())
     if not languages:
-        return [], np.zeros((PAIRS, 0), np.float32)
+        return [], np.zeros((PAIRS, 0), np.float32), []
     counts = np.full((PAIRS, len(languages)), 0.1)
     counts[found["pair"], found["lang"].map({x: i for i, x in enumerate(languages)})] += found["n"]
-    return languages, np.log10(counts / counts.sum(axis=0)).astype(np.float32)
+    pairs = np.log10(counts / counts.sum(axis=0)).astype(np.float32)
+    own = F.get("seen.means", F.array_position(F.array(*map(F.lit, languages)), F.col(label)).cast("int") - 1)
+    labelled = docs.where(F.col(label) != "").select(label, text_evidence(docs, languages, pairs, text).alias("seen"))
+    least = dict(labelled.groupBy(label).agg(F.percentile_approx(own, UNLIKELY, round(10 / UNLIKELY))).collect())
+    return languages, pairs, [least[x] if least.get(x) is not None else 0.0 for x in languages]
 
 
 def text_evidence(docs: DataFrame, languages: list[str], pairs: np.ndarray, text: str = "text") -> Column:
-    """A column for ``docs``: the mean log10 P(byte pair) of each language, null without a pair."""
+    """A column for ``docs``: ``means``, the mean log10 P(byte pair) of each language, and the number of ``pairs``.
+
+    The means are null for a text without a pair.
+    """
     model = docs.sparkSession.sparkContext.broadcast(pairs)
 
-    @F.pandas_udf("array<double>")
-    def means(texts: pd.Series) -> pd.Series:
-        def mean(t: str | None) -> list[float] | None:
+    @F.pandas_udf("struct<means:array<double>,pairs:bigint>")
+    def means(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for t in texts:
             total, n = np.zeros(len(languages)), 0
             for seen in byte_pairs(t):
                 total, n = total + model.value[seen].sum(axis=0, dtype=np.float64), n + len(seen)
-            return (total / n).tolist() if n else None
-
-        return pd.Series([mean(t) for t in texts], dtype=object)
+            rows.append(((total / n).tolist() if n else None, n))
+        return pd.DataFrame(rows, columns=["means", "pairs"])
 
     return means(F.col(text))
 
@@ -109,15 +119,15 @@ def _posterior(logs: list[Column]) -> Column:
     return F.array(*(x / total for x in odds))
 
 
-def identify(docs: DataFrame, languages: list[str], pairs: np.ndarray, text: str = "text",
+def identify(docs: DataFrame, languages: list[str], pairs: np.ndarray, least: list[float], text: str = "text",
              declared: str | None = "lang", host: str | None = "source", suffix: str | None = None,
              to: str = "found") -> DataFrame:
     """``docs`` with a struct ``to``: ``language``, its ``probability``, and whether it is ``certain``.
 
     ``declared``, ``host`` and ``suffix`` name columns of evidence, or are None. Where one is null, or
     declares a language that the model doesn't know, it says nothing. A text without two bytes has
-    no language and isn't certain, nor is one whose bytes are less likely in its language than if all
-    pairs were. Without any known language, no row has one. A column that is already called ``to`` is
+    no language and isn't certain, nor is one whose bytes are less likely in its language than those of
+    nearly all texts it was learned from. A short text weighs as much as it has pairs. Without any known language, no row has one. A column that is already called ``to`` is
     replaced.
     """
     columns = [c for c in docs.columns if c != to]
@@ -127,12 +137,13 @@ def identify(docs: DataFrame, languages: list[str], pairs: np.ndarray, text: str
     part = lambda name: F.col(f"`{name}`").cast("string") if name else F.lit(None).cast("string")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(text).alias("t"),
                        part(declared).alias("declared"), part(host).alias("host"), part(suffix).alias("suffix"))
-    rows = rows.withColumn("means", text_evidence(rows, languages, pairs, "t")).drop("t")
+    rows = computed_once(rows.withColumn("seen", text_evidence(rows, languages, pairs, "t")).drop("t"), "seen")
+    rows = rows.select("*", "seen.means", F.least("seen.pairs", F.lit(INDEPENDENT)).alias("weight")).drop("seen")
     size = float(len(languages))
-    likely = [F.col("means")[i] * INDEPENDENT * float(np.log(10)) for i in range(len(languages))]
+    likely = [F.col("means")[i] * F.col("weight") * float(np.log(10)) for i in range(len(languages))]
     by_text = rows.where("means is not null").select("host", "suffix", _posterior(likely).alias("p"))
     sums = [F.sum(F.col("p")[i]).alias(f"n{i}") for i in range(len(languages))]
-    by_host = by_text.groupBy("suffix", "host").agg(*sums)
+    by_host = materialize(docs.sparkSession, by_text.groupBy("suffix", "host").agg(*sums), "hosts")
     again = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))]
     counts = lambda row: [row[f"n{i}"] or 0.0 for i in range(len(languages))]
     every = counts(by_host.agg(*again).first())
@@ -156,8 +167,8 @@ def identify(docs: DataFrame, languages: list[str], pairs: np.ndarray, text: str
     ).otherwise(0.0) for i, lang in enumerate(languages)]
     rows = computed_once(rows.withColumn("p", _posterior(logs)), "p")
     best = F.array_position("p", F.array_max("p")).cast("int")
-    chance = F.get("means", best - 1) + float(np.log10(PAIRS))
-    certain = F.coalesce((F.array_max("p") >= LEAST_CERTAIN) & (chance >= LEAST_LIKELY), F.lit(False))
+    likely_enough = F.get("means", best - 1) >= F.get(F.array(*map(F.lit, least)), best - 1)
+    certain = F.coalesce((F.array_max("p") >= LEAST_CERTAIN) & likely_enough, F.lit(False))
     return rows.select(*(F.col("row")[c].alias(c) for c in columns), F.struct(
         F.get(F.array(*map(F.lit, languages)), best - 1).alias("language"), F.array_max("p").alias("probability"),
         certain.alias("certain")).alias(to))

@@ -23,7 +23,7 @@ RUN = 3
 RULES: dict[str, Callable[[Column], Column]] = {
     "too_few_words": lambda m: m["n_words"] < 50,
     "repeated_words": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
-    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "symbols": lambda m: 10 * (m["n_symbols"] - m["n_bars"]) > m["n_words"],
     "duplicate_lines": lambda m: 10 * m["n_dup_lines"] > 4 * m["n_lines"],
     "word_length": lambda m: (m["word_chars"] < 3 * m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]),
 }
@@ -37,7 +37,8 @@ POLICIES: dict[str, tuple[str, ...]] = {
 def with_ledger(docs: DataFrame, text: str = "text", to: str = "ledger") -> DataFrame:
     """``docs`` with a struct ``to``: measurements of ``text``, and ``failed`` with a bit for each rule.
 
-    * ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (lines with a word);
+    * ``n_words``, ``word_chars``, ``n_symbols``, ``n_bars`` (those between the columns of tables),
+      ``n_lines`` (lines with a word);
     * ``n_dup_lines``: lines with a word that are equal to an earlier line;
     * ``n_repeat_words``: words in runs of three that occur again in the text, the first included.
 
@@ -49,6 +50,7 @@ def with_ledger(docs: DataFrame, text: str = "text", to: str = "ledger") -> Data
     rows = rows.select(
         "row", F.array_remove(F.split("text", SPACE), "").alias("words"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
+        F.expr("char_length(text) - char_length(replace(text, '|', ''))").cast("bigint").alias("n_bars"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]")).alias("lines"))
     at = lambda i: F.get("words", i)
     rows = rows.withColumn("runs", F.transform(
@@ -67,6 +69,7 @@ def with_ledger(docs: DataFrame, text: str = "text", to: str = "ledger") -> Data
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         "n_symbols",
+        "n_bars",
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(repeated, F.lit(0)).cast("bigint").alias("n_repeat_words")).alias("measured"))

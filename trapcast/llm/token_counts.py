@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.llm.bpe import PATTERN, encoding_of
+from trapcast.llm.bpe import Encoder
 
 LEAF_CHARS = 512
 # How far the pattern looks beyond the end of a pre-token, at most.
@@ -30,14 +29,15 @@ class Counter:
     """Number of tokens of pre-tokens, each encoded once while remembered."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.split, self.encode, self.known = regex.compile(PATTERN).findall, encoding_of(ranks).encode_ordinary, {}
+        encoder = Encoder(ranks)
+        self.split, self.merge, self.known = encoder.split, encoder.merge, {}
 
     def __call__(self, word: str) -> int:
         n = self.known.get(word)
         if n is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            n = self.known[word] = len(self.encode(word))
+            n = self.known[word] = len(self.merge(word.encode()))
         return n
 
     def leaves(self, words: list[str]) -> list[list[int]]:
@@ -136,7 +136,7 @@ class TokenTree:
 def count_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str = "tree") -> DataFrame:
     """``docs`` with a struct ``to``: characters and tokens of ``text`` by leaf.
 
-    A null or empty text has no leaves. A column that is already called ``to`` is replaced.
+    A null or empty text has no leaves; a very long pre-token has one of its own. A column that is already called ``to`` is replaced.
     """
     table = docs.sparkSession.sparkContext.broadcast(ranks)
 
