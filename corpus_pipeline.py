@@ -63,7 +63,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The ids are written before they are decoded, so a task never needs a Python worker for each at once.
     """
     ranks = bpe.default_ranks()
-    return jobs.token_digests(materialize(spark, bpe.encode(docs, ranks), "token-ids"), ranks)
+    return jobs.token_digests(materialize(spark, bpe.encode(docs, ranks), "token-ids"), ranks, "ids")
 
 
 STAGES = [
