@@ -41,8 +41,8 @@ def yesterday_at_nearest_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("sample_id", "sample_date", "station_id", *offset_columns(LAGGED.measures, (-1,)))
 
 
-def catches_enrich_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Same-day feature rows for trap catches: pool size, species bits, same-day readings."""
+def catches_enrich_same_day(spark: SparkSession, base_dir: str, *more: str) -> DataFrame:
+    """Same-day feature rows for trap catches: pool size, species bits, same-day readings, and columns ``more``."""
     obs = known_species(tables.trap_catches(spark, base_dir)).select(
         "sample_id", "virus_present", F.col("num_mosquitos").cast("double").alias("num_mosquitos"),
         *species_bit_columns("species"), "sample_date", "latitude", "longitude",
@@ -50,30 +50,33 @@ def catches_enrich_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
     out = enrich(spark, base_dir, obs, SAME_DAY, (0,))
     return out.select(
         "sample_id", "virus_present", "num_mosquitos", *[c for c in out.columns if c.startswith("sp_")],
-        "station_id", *SAME_DAY.measures,
+        "station_id", *SAME_DAY.measures, *more,
     )
 
 
-def catches_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lagged feature rows for trap catches: position, 49 lagged readings, species bits."""
+def catches_enrich_lagged(spark: SparkSession, base_dir: str, *more: str, readings: DataFrame | None = None) -> DataFrame:
+    """Lagged feature rows for trap catches: position, 49 lagged readings, species bits, and columns ``more``.
+
+    ``readings`` are the clean ones, if they are already at hand.
+    """
     obs = known_species(tables.trap_catches(spark, base_dir)).select(
         "sample_id", "virus_present", "latitude", "longitude", "sample_date",
         *species_bit_columns("species"),
     )
-    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS)
+    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS, readings=readings)
     return out.select(
         "sample_id", "virus_present", "latitude", "longitude", "station_id",
         *offset_columns(LAGGED.measures, LAGGED_OFFSETS),
-        *[c for c in out.columns if c.startswith("sp_")],
+        *[c for c in out.columns if c.startswith("sp_")], *more,
     )
 
 
-def requests_enrich_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
+def requests_enrich_lagged(spark: SparkSession, base_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """The lagged features of every score request, built exactly as for the catches, and its date."""
     obs = known_species(tables.score_requests(spark, base_dir)).select(
         "id", "latitude", "longitude", "sample_date", *species_bit_columns("species"),
     )
-    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS)
+    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS, readings=readings)
     return out.select(
         "id", "sample_date", "latitude", "longitude", "station_id",
         *offset_columns(LAGGED.measures, LAGGED_OFFSETS),

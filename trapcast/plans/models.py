@@ -8,6 +8,7 @@ that table; statistics are fitted on the training rows of each fold only.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from trapcast.functions.dates import iso_year
 from trapcast.functions.scoring import fixed_score
 from trapcast.operators import features as fx
 from trapcast.operators.enrich import offset_columns
+from trapcast.operators.folds import Training, fit_trainings
 from trapcast.operators.metrics import error_count as count_errors
 from trapcast.operators.metrics import roc_auc as exact_auc
 from trapcast.operators.metrics import roc_auc_approx as approx_auc
@@ -37,6 +39,7 @@ from trapcast.operators.saved import SavedModel, load_models, save_models
 from trapcast.operators.sinks import capitalized_boolean, read_keyed_csv, write_keyed_csv
 from trapcast.plans import centered as cen
 from trapcast.plans import enrichment
+from trapcast.plans.readings import clean_table
 from trapcast.session import materialize, new_run_id, run_folder, write_table
 from trapcast.sources import tables
 
@@ -68,6 +71,11 @@ def _save_fit(spark: SparkSession, name: str, fit: LogisticFit, stats: fx.Column
     write_table(stats.to_frame(spark), run_folder(spark, f"{name}_statistics", run))
 
 
+def _save_training(spark: SparkSession, name: str, training: Training | None, run: str) -> None:
+    if training and training.fit:
+        _save_fit(spark, name, training.fit, training.stats, run)
+
+
 def _fit_scaled(train: DataFrame, features: list[str], c: float, scale: bool,
                 weight: str | None = None) -> tuple[LogisticFit, fx.ColumnStats, list[str]]:
     """Fit statistics on ``train``, fill (and scale), then fit the penalised logistic model."""
@@ -161,56 +169,36 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.array(*[F.col(c).cast("double") for c in SAME_DAY_FEATURES]).alias("features"))
 
 
-def _logo(spark: SparkSession, ex: DataFrame, features: list[str], cs: list[float], scale: bool = True,
-          save_as: str | None = None) -> list[tuple]:
-    """Leave-one-year-out logistic fits; rows ``(c, year, n_rows, auc)``.
+def _leave_one_year_out(ex: DataFrame, features: list[str], cs: list[float], refit: bool = False) -> tuple[list[tuple], Training | None]:
+    """Rows ``(c, year, n_rows, auc)`` of logistic fits on all other years, and a fit on all rows if asked for.
 
-    ``auc`` is null when the year, or the rest, holds a single class.
+    ``auc`` is null when the year, or the rest, holds a single class. All fits share their passes over ``ex``.
     """
-    ex = ex.withColumn("_year", F.year("sample_date")) if "_year" not in ex.columns else ex
-    years = [r[0] for r in ex.select("_year").distinct().orderBy("_year").collect()]
-    rows = []
-    for c in cs:
-        def fold(y, c=c):
-            train, test = ex.where(F.col("_year") != y), ex.where(F.col("_year") == y)
-            if train.select(LABEL).distinct().count() < 2:
-                return None
-            fit, stats, _ = _fit_scaled(train, features, c, scale)
-            return _apply(test, fit, stats, features, scale).select("_year", "score", LABEL)
-
-        scored = [s for s in in_parallel(fold, years) if s is not None]
-        counts = {r["_year"]: r["n"] for r in ex.groupBy("_year").agg(F.count(F.lit(1)).alias("n")).collect()}
-        aucs = {}
-        if scored:
-            union = scored[0]
-            for s in scored[1:]:
-                union = union.unionByName(s)
-            aucs = {r["_year"]: r["auc"] for r in exact_auc(union, "score", LABEL, by=["_year"]).collect()}
-        rows += [(float(c), int(y), int(counts[y]), aucs.get(y)) for y in years]
-        if save_as:
-            fit, stats, _ = _fit_scaled(ex, features, c, scale)
-            _save_fit(spark, save_as, fit, stats, new_run_id())
-    return rows
-
-
-def _with_year(spark: SparkSession, base_dir: str, ex: DataFrame, key: str = "sample_id") -> DataFrame:
-    dates = tables.trap_catches(spark, base_dir).select(key, "sample_date").dropDuplicates([key])
-    return ex.join(dates, key, "left")
+
+    def trainings(years: list[int]) -> list[tuple[list[int], float]]:
+        return [([x for x in years if x != y], c) for c in cs for y in years] + [(years, cs[0])] * refit
+
+    found, counts, aucs = fit_trainings(ex, features, LABEL, "_year", trainings)
+    years = sorted(counts)
+    rows = [(float(c), y, counts[y], aucs.get((i * len(years) + k, y))) for i, c in enumerate(cs) for k, y in enumerate(years)]
+    return rows, found[-1] if refit and found else None
+
+
+def _same_day_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = enrichment.catches_enrich_same_day(spark, base_dir, "sample_date")
+    return materialize(spark, rows.withColumn("_year", F.year("sample_date")), "work/same_day_examples_dated")
 
 
 def leave_one_group_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """Same-day features, C = 0.1, training-fold mean and z-score; AUC of each held-out year."""
-    ex = materialize(spark, _with_year(spark, base_dir, enrichment.catches_enrich_same_day(spark, base_dir)),
-                     "work/same_day_examples_dated")
-    rows = _logo(spark, ex, SAME_DAY_FEATURES, [C_CENTERED], save_as="leave_one_year_out_model")
+    rows, full = _leave_one_year_out(_same_day_by_year(spark, base_dir), SAME_DAY_FEATURES, [C_CENTERED], refit=True)
+    _save_training(spark, "leave_one_year_out_model", full, new_run_id())
     return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
 
 
 def regularization_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-year-out AUC of the same-day model for C = 0.1, 10 and 100."""
-    ex = materialize(spark, _with_year(spark, base_dir, enrichment.catches_enrich_same_day(spark, base_dir)),
-                     "work/same_day_examples_dated")
-    rows = _logo(spark, ex, SAME_DAY_FEATURES, [C_CENTERED, C_LAGGED, C_SAME_DAY])
+    rows, _ = _leave_one_year_out(_same_day_by_year(spark, base_dir), SAME_DAY_FEATURES, [C_CENTERED, C_LAGGED, C_SAME_DAY])
     return _result(spark, rows, "c double, year int, n_rows bigint, auc double")
 
 
@@ -237,22 +225,19 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     return z.select("station_id", "reading_date", *[value(m).alias(f"z_{m}") for m in measures])
 
 
-def _lagged_holdout(spark: SparkSession, ex: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = materialize(spark, split_first(ex, SHUFFLE_SEED, ["sample_id"], HOLDOUT_FRACTION, "held_out",
-                                           round_up=True), "work/lagged_split")
-    return split, split.where("not held_out"), split.where("held_out")
+def _lagged_fits(spark: SparkSession, ex: DataFrame, train_auc: bool) -> tuple[Training, dict[int, int], dict[tuple[int, int], float | None]]:
+    """The lagged model on all rows, and sizes and AUCs of a seeded two thirds (0) and the rest (1), by a fit on the first."""
+    split = split_first(ex, SHUFFLE_SEED, ["sample_id"], HOLDOUT_FRACTION, "held_out", round_up=True)
+    found, counts, aucs = fit_trainings(split, LAGGED_FEATURES, LABEL, "held_out", lambda sides: [([0], C_LAGGED), (sides, C_LAGGED)],
+                                        judged=lambda groups, side: groups == {0} and (side == 1 or train_auc))
+    return found[1], counts, aucs
 
 
 def holdout_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded two-thirds fit of the lagged model (C = 10), holdout AUC, then a refit on all rows."""
-    ex = _lagged_examples(spark, base_dir)
-    _, train, hold = _lagged_holdout(spark, ex)
-    fit, stats, _ = _fit_scaled(train, LAGGED_FEATURES, C_LAGGED, scale=True)
-    hold_auc = _auc_value(_apply(hold, fit, stats, LAGGED_FEATURES, True))
-    train_auc = _auc_value(_apply(train, fit, stats, LAGGED_FEATURES, True))
-    full, full_stats, _ = _fit_scaled(ex, LAGGED_FEATURES, C_LAGGED, scale=True)
-    _save_fit(spark, "lagged_model", full, full_stats, new_run_id())
-    return _result(spark, [(train.count(), hold.count(), hold_auc, train_auc)],
+    full, counts, aucs = _lagged_fits(spark, _lagged_examples(spark, base_dir), train_auc=True)
+    _save_training(spark, "lagged_model", full, new_run_id())
+    return _result(spark, [(counts.get(0, 0), counts.get(1, 0), aucs.get((0, 1)), aucs.get((0, 0)))],
                    "n_train bigint, n_holdout bigint, holdout_auc double, train_auc double")
 
 
@@ -262,17 +247,14 @@ def lagged_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     Writes the holdout report, the model, a score file and a decision file (header
     ``Id,WnvPresent``, rows in id order); the decision is true when the score is below 0.5.
     """
-    run = new_run_id()
-    ex = _lagged_examples(spark, base_dir)
-    _, train, hold = _lagged_holdout(spark, ex)
-    fit, stats, _ = _fit_scaled(train, LAGGED_FEATURES, C_LAGGED, scale=True)
-    hold_auc = _auc_value(_apply(hold, fit, stats, LAGGED_FEATURES, True))
-    write_table(_result(spark, [(hold.count(), hold_auc)], "n_holdout bigint, holdout_auc double"),
+    run, readings = new_run_id(), clean_table(spark, base_dir, LAGGED)
+    ex = materialize(spark, enrichment.catches_enrich_lagged(spark, base_dir, readings=readings), "work/lagged_examples")
+    full, counts, aucs = _lagged_fits(spark, ex, train_auc=False)
+    write_table(_result(spark, [(counts.get(1, 0), aucs.get((0, 1)))], "n_holdout bigint, holdout_auc double"),
                 run_folder(spark, "lagged_model_holdout", run))
-    full, full_stats, _ = _fit_scaled(ex, LAGGED_FEATURES, C_LAGGED, scale=True)
-    _save_fit(spark, "lagged_model", full, full_stats, run)
-    req = materialize(spark, enrichment.requests_enrich_lagged(spark, base_dir), "work/lagged_requests")
-    scored = _apply(req, full, full_stats, LAGGED_FEATURES, True).select(
+    _save_training(spark, "lagged_model", full, run)
+    req = enrichment.requests_enrich_lagged(spark, base_dir, readings)
+    scored = _apply(req, full.fit, full.stats, LAGGED_FEATURES, True).select(
         "id", "score", (F.col("score") < 0.5).alias("decision")
     )
     table = write_table(scored, run_folder(spark, "lagged_scores_table", run))
@@ -294,18 +276,13 @@ def scores_by_station_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
     """Save the lagged model of each year with requests, fitted on the catches of earlier years, at ``path``."""
-    ex = _with_year(spark, base_dir, enrichment.catches_enrich_lagged(spark, base_dir))
-    ex = materialize(spark, ex.withColumn("_year", F.year("sample_date")), "work/lagged_examples_dated")
-    years = ex.groupBy("_year").agg(F.count(F.lit(1)), F.sum(LABEL)).collect()
+    rows = enrichment.catches_enrich_lagged(spark, base_dir, "sample_date")
+    ex = materialize(spark, rows.withColumn("_year", F.year("sample_date")), "work/lagged_examples_dated")
     seasons = [r[0] for r in tables.score_requests(spark, base_dir).select(F.year("sample_date")).distinct().collect()]
-
-    def train(season: int) -> SavedModel:
-        n, positive = (sum(r[i] for r in years if r[0] < season) for i in (1, 2))
-        if not 0 < positive < n:
-            return SavedModel(n)
-        return SavedModel.of(*_fit_scaled(ex.where(F.col("_year") < season), LAGGED_FEATURES, C_LAGGED, scale=True)[:2])
-
-    return save_models(spark, dict(zip(seasons, in_parallel(train, seasons))), path)
+    found, _, _ = fit_trainings(ex, LAGGED_FEATURES, LABEL, "_year", judged=lambda groups, year: False,
+                                trainings=lambda years: [([y for y in years if y < season], C_LAGGED) for season in seasons])
+    return save_models(spark, {season: SavedModel.of(t.fit, t.stats) if t.fit else SavedModel(t.stats.n_rows)
+                               for season, t in zip(seasons, found)}, path)
 
 
 def score_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
@@ -358,10 +335,9 @@ def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_id()
     t = cen.centered_tables(spark, base_dir)
     ex = t.catches.withColumn("_year", F.col("year"))
-    rows = _logo(spark, ex, cen.CENTERED_FEATURES, [C_CENTERED])
-    full, stats, _ = _fit_scaled(ex, cen.CENTERED_FEATURES, C_CENTERED, scale=True)
-    _save_fit(spark, "centered_model", full, stats, run)
-    scored = _apply(t.requests, full, stats, cen.CENTERED_FEATURES, True).select("id", "score")
+    rows, full = _leave_one_year_out(ex, cen.CENTERED_FEATURES, [C_CENTERED], refit=True)
+    _save_training(spark, "centered_model", full, run)
+    scored = _apply(t.requests, full.fit, full.stats, cen.CENTERED_FEATURES, True).select("id", "score")
     table = write_table(scored, run_folder(spark, "centered_scores_table", run))
     write_keyed_csv(table, run_folder(spark, "centered_scores", run), SCORE_HEADER, [F.col("id"), F.col("score")], "id")
     return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
@@ -370,7 +346,7 @@ def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def leave_one_group_out_centered(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC of the centered model (C = 0.1) for each held-out year, without a refit or scores."""
     ex = cen.catches_enrich_centered(spark, base_dir).withColumn("_year", F.col("year"))
-    rows = _logo(spark, ex, cen.CENTERED_FEATURES, [C_CENTERED])
+    rows, _ = _leave_one_year_out(ex, cen.CENTERED_FEATURES, [C_CENTERED])
     return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
 
 
@@ -390,10 +366,10 @@ def _boosted(spark: SparkSession, base_dir: str, trees: int, depth: int, subset:
 
     scored = [s for s in in_parallel(fold, years) if s is not None]
     counts = {r["_year"]: r["n"] for r in ex.groupBy("_year").agg(F.count(F.lit(1)).alias("n")).collect()}
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    aucs = {r["_year"]: r["auc"] for r in exact_auc(union, "score", LABEL, by=["_year"]).collect()}
+    aucs = {}
+    if scored:
+        union = reduce(DataFrame.unionByName, scored)
+        aucs = {r["_year"]: r["auc"] for r in exact_auc(union, "score", LABEL, by=["_year"]).collect()}
     return _result(spark, [(int(y), int(counts[y]), aucs.get(y)) for y in years], "year int, n_rows bigint, auc double")
 
 
