@@ -121,7 +121,6 @@ CENTERED = ReadingPreset(
     interpolate=tuple(m for m in NUMERIC_MEASURES if m not in ("precip_total", "snow_fall")),
 )
 
-PRESETS = {p.name: p for p in (SAME_DAY, LAGGED, CENTERED)}
 
 # Day offsets of each preset's weather window (reading day minus sample day).
 LAGGED_OFFSETS = tuple(range(-1, -8, -1))

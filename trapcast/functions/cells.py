@@ -29,10 +29,6 @@ def is_decimal(c: str | Column) -> Column:
     return col(c).rlike(DECIMAL_PATTERN)
 
 
-def is_integer_text(c: str | Column) -> Column:
-    return col(c).rlike(INTEGER_PATTERN)
-
-
 def is_missing(c: str | Column, tokens: tuple[str, ...], trim: bool = True) -> Column:
     """True when the cell is one of the missing tokens (after trimming, if asked)."""
     value = F.trim(col(c)) if trim else col(c)

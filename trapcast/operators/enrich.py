@@ -10,7 +10,7 @@ never multiplied. Offsets are calendar days, so a missing day gives null, never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapcast.functions.spatial import nearest_of, squared_distance
@@ -73,25 +73,24 @@ def widen_readings(readings: DataFrame, measures: tuple[str, ...], offsets: tupl
     grouped = exploded.groupBy("station_id", "anchor").agg(
         F.map_from_entries(F.collect_list(F.struct("_offset", F.struct(*measures)))).alias("_by_offset")
     )
-    return grouped.select(
+    in_order = F.transform(F.array(*[F.lit(o) for o in offsets]), lambda o: F.try_element_at(F.col("_by_offset"), o))
+    return grouped.select("station_id", "anchor", in_order.alias("_in_order")).select(
         "station_id", "anchor",
-        *[F.try_element_at(F.col("_by_offset"), F.lit(o))[m].alias(offset_name(m, o, zero_suffix))
-          for o in offsets for m in measures],
+        *[F.col("_in_order")[i][m].alias(offset_name(m, o, zero_suffix)) for i, o in enumerate(offsets) for m in measures],
     )
 
 
-def join_offsets(obs: DataFrame, readings: DataFrame, measures: tuple[str, ...],
-                 offsets: tuple[int, ...], date_col: str = "sample_date",
-                 station_col: str = "station_id", zero_suffix: str = "",
-                 spark: SparkSession | None = None) -> DataFrame:
+def written_wide(readings: DataFrame, measures: tuple[str, ...], offsets: tuple[int, ...], zero_suffix: str = "") -> DataFrame:
+    """The widened readings as a written table, for one or several joins."""
+    return materialize(readings.sparkSession, widen_readings(readings, measures, offsets, zero_suffix), "work/widened_readings")
+
+
+def join_wide(obs: DataFrame, wide: DataFrame, date_col: str = "sample_date", station_col: str = "station_id") -> DataFrame:
     """Left-join each observation with its station's readings at every offset.
 
-    The widened readings are written once, then broadcast if their counted size is small;
-    beyond that the join stays a shuffle join on (station, date).
+    The widened readings are broadcast if their counted size is small; beyond that the join stays a
+    shuffle join on (station, date).
     """
-    spark = spark or obs.sparkSession
-    wide = materialize(spark, widen_readings(readings, measures, offsets, zero_suffix),
-                       "work/widened_readings")
     wide = broadcast_if_small(wide).withColumnRenamed("station_id", "_wide_station")
     cond = (F.col(station_col) == F.col("_wide_station")) & (F.col(date_col) == F.col("anchor"))
     return obs.join(wide, cond, "left").drop("_wide_station", "anchor")

@@ -10,9 +10,10 @@ from trapcast.functions.dates import parse_feed_date
 from trapcast.functions.species import canonical_trap, known_species, species_bit_columns
 from trapcast.operators.enrich import (
     distance_to,
-    join_offsets,
+    join_wide,
     offset_columns,
     with_nearest_station,
+    written_wide,
 )
 from trapcast.operators.joins import broadcast_if_small
 from trapcast.operators.layout import spread_over_cores
@@ -22,12 +23,19 @@ from trapcast.sources import tables
 
 def enrich(spark: SparkSession, base_dir: str, obs: DataFrame, preset: ReadingPreset,
            offsets: tuple[int, ...], zero_suffix: str = "",
-           readings: DataFrame | None = None) -> DataFrame:
-    """Observations with their nearest station and that station's readings at ``offsets``."""
+           wide: DataFrame | None = None) -> DataFrame:
+    """Observations with their nearest station and that station's readings at ``offsets``.
+
+    ``wide`` holds the widened readings, if they are already at hand.
+    """
     stations = tables.stations(spark, base_dir)
-    readings = readings if readings is not None else clean_table(spark, base_dir, preset)
-    located = with_nearest_station(spread_over_cores(obs), stations)
-    return join_offsets(located, readings, preset.measures, offsets, zero_suffix=zero_suffix)
+    wide = wide if wide is not None else written_wide(clean_table(spark, base_dir, preset), preset.measures, offsets, zero_suffix)
+    return join_wide(with_nearest_station(spread_over_cores(obs), stations), wide)
+
+
+def lagged_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean lagged readings, widened once for catches and requests."""
+    return written_wide(clean_table(spark, base_dir, LAGGED), LAGGED.measures, LAGGED_OFFSETS)
 
 
 def yesterday_at_nearest_site(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,16 +62,16 @@ def catches_enrich_same_day(spark: SparkSession, base_dir: str, *more: str) -> D
     )
 
 
-def catches_enrich_lagged(spark: SparkSession, base_dir: str, *more: str, readings: DataFrame | None = None) -> DataFrame:
+def catches_enrich_lagged(spark: SparkSession, base_dir: str, *more: str, wide: DataFrame | None = None) -> DataFrame:
     """Lagged feature rows for trap catches: position, 49 lagged readings, species bits, and columns ``more``.
 
-    ``readings`` are the clean ones, if they are already at hand.
+    ``wide`` holds the widened readings, if they are already at hand.
     """
     obs = known_species(tables.trap_catches(spark, base_dir)).select(
         "sample_id", "virus_present", "latitude", "longitude", "sample_date",
         *species_bit_columns("species"),
     )
-    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS, readings=readings)
+    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS, wide=wide)
     return out.select(
         "sample_id", "virus_present", "latitude", "longitude", "station_id",
         *offset_columns(LAGGED.measures, LAGGED_OFFSETS),
@@ -71,12 +79,12 @@ def catches_enrich_lagged(spark: SparkSession, base_dir: str, *more: str, readin
     )
 
 
-def requests_enrich_lagged(spark: SparkSession, base_dir: str, readings: DataFrame | None = None) -> DataFrame:
+def requests_enrich_lagged(spark: SparkSession, base_dir: str, wide: DataFrame | None = None) -> DataFrame:
     """The lagged features of every score request, built exactly as for the catches, and its date."""
     obs = known_species(tables.score_requests(spark, base_dir)).select(
         "id", "latitude", "longitude", "sample_date", *species_bit_columns("species"),
     )
-    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS, readings=readings)
+    out = enrich(spark, base_dir, obs, LAGGED, LAGGED_OFFSETS, wide=wide)
     return out.select(
         "id", "sample_date", "latitude", "longitude", "station_id",
         *offset_columns(LAGGED.measures, LAGGED_OFFSETS),

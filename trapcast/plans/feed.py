@@ -11,6 +11,7 @@ from trapcast.functions.cells import trace_to_value as trace_value
 from trapcast.functions.dates import parse_feed_date
 from trapcast.operators import quality, readings as rd
 from trapcast.operators.joins import broadcast_if_small
+from trapcast.operators.published import publish
 from trapcast.session import new_run_id, run_folder, write_table
 from trapcast.sources import feed as scans
 from trapcast.sources import tables
@@ -191,3 +192,17 @@ def weather_files_accept(spark: SparkSession, base_dir: str, strict: bool = Fals
     accepted = broadcast_if_small(files.where("accepted").select("source_file"))
     write_table(lines.join(accepted, "source_file", "left_semi"), run_folder(spark, "feed_accepted", run))
     return files
+
+
+def load_weather_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the delivered CSV files in ``folder`` as one written table.
+
+    Fields are bound by position to the feed's columns. Headers are skipped, and lines with too few or too
+    many fields are dropped. The station is a number, all else text as delivered; empty fields are null.
+    """
+    lines = scans.drop_short_lines(scans.read_feed_csv(spark, folder))
+    typed = lines.select(F.col("station_id").cast("bigint").alias("station_id"), *scans.FEED_FILE_COLUMNS[1:])
+    path = run_folder(spark, "weather_lines")
+    written = write_table(typed, path)
+    publish(spark, {"weather_lines": path})
+    return written

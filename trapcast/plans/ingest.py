@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import LAB_SPECIES, SPECIES_BITS
+from trapcast.operators.published import publish
 from trapcast.session import new_run_id, run_folder, write_table
 from trapcast.sources import tables
 
@@ -31,8 +32,8 @@ def request_problem() -> Column:
 def catches_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct catch records validated; the good ones written partitioned by sample year.
 
-    Each run writes to new folders, so a rerun after a stop yields the same complete table and
-    never appends to a partial one.
+    Each run writes to new folders and publishes them as ``catches_clean`` and ``catches_quarantine`` when
+    both are complete, so a rerun after a stop replaces them whole.
     """
     raw = tables.read_table(spark, base_dir, tables.TRAP_CATCHES)
     columns = raw.columns
@@ -42,6 +43,7 @@ def catches_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
                 run_folder(spark, "catches_quarantine", run))
     good = records.where(F.col("_problem").isNull()).drop("_problem").withColumn("year", F.year("sample_date"))
     written = write_table(good, run_folder(spark, "catches_clean", run), partition_by=["year"])
+    publish(spark, {name: run_folder(spark, name, run) for name in ("catches_clean", "catches_quarantine")})
     return written.select(*columns)
 
 
@@ -55,4 +57,5 @@ def requests_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
                 run_folder(spark, "requests_quarantine", run))
     written = write_table(records.where(F.col("_problem").isNull()).drop("_problem"),
                           run_folder(spark, "requests_clean", run))
+    publish(spark, {name: run_folder(spark, name, run) for name in ("requests_clean", "requests_quarantine")})
     return written.select(*columns)

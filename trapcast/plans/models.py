@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.config import (
@@ -35,11 +35,11 @@ from trapcast.operators.metrics import roc_auc_approx as approx_auc
 from trapcast.operators.models import LogisticFit, fit_boosted_trees as gbt_fit, fit_logistic as lr_fit
 from trapcast.operators.models import fit_mlp as mlp_fit
 from trapcast.operators.ordering import split_first
+from trapcast.operators.published import publish, published
 from trapcast.operators.saved import SavedModel, load_models, save_models
 from trapcast.operators.sinks import capitalized_boolean, read_keyed_csv, write_keyed_csv
 from trapcast.plans import centered as cen
 from trapcast.plans import enrichment
-from trapcast.plans.readings import clean_table
 from trapcast.session import materialize, new_run_id, run_folder, write_table
 from trapcast.sources import tables
 
@@ -245,15 +245,16 @@ def lagged_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout AUC, refit on all labelled rows, then a score and a decision for every request.
 
     Writes the holdout report, the model, a score file and a decision file (header
-    ``Id,WnvPresent``, rows in id order); the decision is true when the score is below 0.5.
+    ``Id,WnvPresent``, rows in id order); the decision is true when the score is below 0.5. All are
+    published together.
     """
-    run, readings = new_run_id(), clean_table(spark, base_dir, LAGGED)
-    ex = materialize(spark, enrichment.catches_enrich_lagged(spark, base_dir, readings=readings), "work/lagged_examples")
+    run, wide = new_run_id(), enrichment.lagged_readings(spark, base_dir)
+    ex = materialize(spark, enrichment.catches_enrich_lagged(spark, base_dir, wide=wide), "work/lagged_examples")
     full, counts, aucs = _lagged_fits(spark, ex, train_auc=False)
     write_table(_result(spark, [(counts.get(1, 0), aucs.get((0, 1)))], "n_holdout bigint, holdout_auc double"),
                 run_folder(spark, "lagged_model_holdout", run))
     _save_training(spark, "lagged_model", full, run)
-    req = enrichment.requests_enrich_lagged(spark, base_dir, readings)
+    req = enrichment.requests_enrich_lagged(spark, base_dir, wide)
     scored = _apply(req, full.fit, full.stats, LAGGED_FEATURES, True).select(
         "id", "score", (F.col("score") < 0.5).alias("decision")
     )
@@ -261,6 +262,8 @@ def lagged_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     write_keyed_csv(table, run_folder(spark, "lagged_scores", run), SCORE_HEADER, [F.col("id"), F.col("score")], "id")
     write_keyed_csv(table, run_folder(spark, "lagged_decisions", run), SCORE_HEADER,
                     [F.col("id"), capitalized_boolean(F.col("decision"))], "id")
+    publish(spark, {name: run_folder(spark, name, run) for name in (
+        "lagged_scores", "lagged_decisions", "lagged_scores_table", "lagged_model_holdout", "lagged_model_coefficients", "lagged_model_statistics")})
     return table
 
 
@@ -340,6 +343,8 @@ def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = _apply(t.requests, full.fit, full.stats, cen.CENTERED_FEATURES, True).select("id", "score")
     table = write_table(scored, run_folder(spark, "centered_scores_table", run))
     write_keyed_csv(table, run_folder(spark, "centered_scores", run), SCORE_HEADER, [F.col("id"), F.col("score")], "id")
+    publish(spark, {name: run_folder(spark, name, run) for name in (
+        "centered_scores", "centered_scores_table", "centered_model_coefficients", "centered_model_statistics")})
     return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
 
 
@@ -378,11 +383,6 @@ def fit_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     return _boosted(spark, base_dir, trees=10, depth=2, subset=2)
 
 
-def fit_boosted_trees_deep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """1000 trees of depth 7, rate 0.0035, 8 features per split; AUC per held-out year."""
-    return _boosted(spark, base_dir, trees=1000, depth=7, subset=8)
-
-
 # ---------------------------------------------------------------------------------------------
 # The fixed score: checks of sinks, decisions and metrics without a fitted model
 
@@ -430,17 +430,18 @@ def error_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_errors(_catch_scores(spark, base_dir), F.col("score") > 0.5, LABEL)
 
 
+def _published_csv(scored: DataFrame, name: str, value: Column, kind: str) -> DataFrame:
+    """``scored`` written as ``Id,WnvPresent`` in id order, published as ``name`` and read back from there."""
+    spark = scored.sparkSession
+    publish(spark, {name: write_keyed_csv(scored, run_folder(spark, name), SCORE_HEADER, [F.col("id"), value], "id")})
+    return read_keyed_csv(spark.read, published(spark, name), SCORE_HEADER, ["bigint", kind])
+
+
 def sink_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the fixed score of every request as ``Id,WnvPresent`` in id order; read it back."""
-    path = write_keyed_csv(_request_scores(spark, base_dir), run_folder(spark, "fixed_scores"), SCORE_HEADER,
-                           [F.col("id"), F.col("score")], "id")
-    return read_keyed_csv(spark.read, path, SCORE_HEADER, ["bigint", "double"])
+    return _published_csv(_request_scores(spark, base_dir), "fixed_scores", F.col("score"), "double")
 
 
 def sink_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write True (score below 0.5) or False per request in id order; read the text back."""
-    s = _request_scores(spark, base_dir)
-    path = write_keyed_csv(s, run_folder(spark, "fixed_decisions"), SCORE_HEADER,
-                           [F.col("id"), capitalized_boolean(F.col("score") < 0.5)], "id")
-    return read_keyed_csv(spark.read, path, SCORE_HEADER, ["bigint", "string"])
-
+    return _published_csv(_request_scores(spark, base_dir), "fixed_decisions", capitalized_boolean(F.col("score") < 0.5), "string")

@@ -59,15 +59,6 @@ def readings_clean_lagged(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_clean(spark, base_dir, LAGGED)
 
 
-def incomplete_pair_days(spark: SparkSession, base_dir: str, preset: ReadingPreset = CENTERED) -> DataFrame:
-    """Dates on which one station of a pair has a current line and the other has none."""
-    typed = clean(spark, base_dir, preset)
-    stations = tables.stations(spark, base_dir)
-    return quality.check_complete_groups(
-        typed.readings.select("station_id", F.col("reading_date").alias("day")), stations
-    )
-
-
 def readings_clean_centered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centered readings: seventeen measures, ``M`` and ``-`` missing, trace 0.005, linear
     interpolation within station and year, then cells from the peer after its interpolation.
