@@ -41,7 +41,7 @@ def test_merged_transforms_find_all_repeated_windows():
             assert [f.tolist() for f in substrings.repeated_windows(texts, counts, 20, 5, shard)] == want
 
 
-@pytest.mark.parametrize("frequent, crowded", [(10_000, 1 << 18), (2, 2_000)])
+@pytest.mark.parametrize("frequent, crowded", [(10_000, 1 << 21), (2, 2_000)])
 def test_repeated_passages_are_those_of_all_windows(spark, monkeypatch, frequent, crowded):
     monkeypatch.setattr(substrings, "FREQUENT", frequent)
     rng = random.Random(7)

@@ -35,9 +35,11 @@ CHUNK = 1 << 18
 # Windows of the longest piece; only a text that repeats itself has longer ones.
 WINDOWS = 1_000
 # Bytes that are indexed as one shard, and bytes whose shards are merged; small ones stay in the caches.
-# If the pieces of one gram have more bytes than a block, their windows are counted instead.
 SHARD = 1 << 17
 BLOCK = 1 << 18
+# Bytes of the pieces of one gram that a task can still merge; it needs about 200 times as much memory. Beyond
+# that the windows are counted, which sends a row for each of them.
+CROWDED = 1 << 21
 # Values that hold at least one in so many rows are joined by broadcast, so there are at most that many.
 FREQUENT = 10_000
 
@@ -264,7 +266,7 @@ def _joined(spans: str) -> Column:
     return joined(spans)
 
 
-def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = BLOCK) -> DataFrame:
+def repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """``key``, ``content`` and ``spans`` for each row of ``docs``.
 
     ``content`` is the text in UTF-8, empty for null. ``spans`` are the bytes of it, from ``start`` to before
