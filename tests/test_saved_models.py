@@ -6,8 +6,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from trapcast.operators.encode import next_codes
+from trapcast.operators.published import published
 from trapcast.operators.saved import SavedModel, load_models, save_models
-from trapcast.plans import feed, models
+from trapcast.plans import centered, feed, models
+from trapcast.sources import tables
 
 
 def test_loaded_model_scores_like_its_fit(spark, tmp_path):
@@ -37,3 +40,39 @@ def test_strict_acceptance_names_a_file_at_fault(spark, odd):
     assert files.where(~F.col("accepted")).count() > 0
     with pytest.raises(ValueError, match="weather files with faults"):
         feed.weather_files_accept(spark, odd, strict=True)
+
+
+def test_codes_stay_when_new_values_arrive(spark):
+    def frame(rows, schema="kind string, value string"):
+        return spark.createDataFrame(rows, schema)
+
+    first = next_codes(None, frame([("s", "b"), ("s", "B"), ("s", "b"), ("t", "x"), ("s", None)]), [("s", "a"), ("s", "b")])
+    codes = {(r.kind, r.value): r.code for r in first.collect()}
+    assert codes == {("s", "B"): 1, ("s", "b"): 2, ("s", "a"): 3, ("t", "x"): 1}
+    more = next_codes(first, frame([("s", "b"), ("s", "A"), ("s", ""), ("u", "x")]))
+    assert {(r.kind, r.value): r.code for r in more.collect()} == {("s", ""): 4, ("s", "A"): 5, ("u", "x"): 1}
+    assert next_codes(first, frame([("s", "a"), ("t", "x")])).isEmpty()
+
+
+def test_a_repeated_year_leaves_the_codes(spark, odd, tmp_path):
+    one = centered.codes_extend_by_year(spark, odd, str(tmp_path / "codes")).toPandas()
+    files = sorted(str(p) for p in (tmp_path / "codes").rglob("*"))
+    two = centered.codes_extend_by_year(spark, odd, str(tmp_path / "codes")).toPandas()
+    assert sorted(str(p) for p in (tmp_path / "codes").rglob("*")) == files
+    assert set(map(tuple, one.to_numpy())) == set(map(tuple, two.to_numpy())) and len(one) == len(two)
+
+
+def test_saved_centered_model_scores_without_catches(spark, odd, monkeypatch):
+    models.train_centered(spark, odd)
+    expected = centered.centered_tables(spark, odd)
+    fit, stats, _ = models._fit_scaled(expected.catches, centered.CENTERED_FEATURES, 0.1, scale=True)
+    direct = models._apply(expected.requests, fit, stats, centered.CENTERED_FEATURES, True).select("id", "score").toPandas()
+
+    def refuse(*_):
+        raise AssertionError("scoring reads catches")
+
+    monkeypatch.setattr(tables, "trap_catches", refuse)
+    found = models.score_centered(spark, odd).toPandas()
+    assert dict(found.to_numpy().tolist()) == pytest.approx(dict(direct.to_numpy().tolist()), abs=1e-6)
+    lines = [r.value for r in spark.read.text(published(spark, "centered_scores")).collect()]
+    assert lines[0] == "Id,WnvPresent" and len(lines) == len(found) + 1

@@ -76,6 +76,10 @@ def _save_training(spark: SparkSession, name: str, training: Training | None, ru
         _save_fit(spark, name, training.fit, training.stats, run)
 
 
+def _saved(training: Training) -> SavedModel:
+    return SavedModel.of(training.fit, training.stats) if training.fit else SavedModel(training.stats.n_rows)
+
+
 def _fit_scaled(train: DataFrame, features: list[str], c: float, scale: bool,
                 weight: str | None = None) -> tuple[LogisticFit, fx.ColumnStats, list[str]]:
     """Fit statistics on ``train``, fill (and scale), then fit the penalised logistic model."""
@@ -284,8 +288,7 @@ def train_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
     seasons = [r[0] for r in tables.score_requests(spark, base_dir).select(F.year("sample_date")).distinct().collect()]
     found, _, _ = fit_trainings(ex, LAGGED_FEATURES, LABEL, "_year", judged=lambda groups, year: False,
                                 trainings=lambda years: [([y for y in years if y < season], C_LAGGED) for season in seasons])
-    return save_models(spark, {season: SavedModel.of(t.fit, t.stats) if t.fit else SavedModel(t.stats.n_rows)
-                               for season, t in zip(seasons, found)}, path)
+    return save_models(spark, {season: _saved(t) for season, t in zip(seasons, found)}, path)
 
 
 def score_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
@@ -348,6 +351,34 @@ def centered_model_and_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _result(spark, [r[1:] for r in rows], "year int, n_rows bigint, auc double")
 
 
+def train_centered(spark: SparkSession, base_dir: str) -> None:
+    """Fit the centered model (C = 0.1) on all catches, and publish it with its dictionaries."""
+    run = new_run_id()
+    ex = cen.centered_tables(spark, base_dir, with_requests=False, run=run).catches.withColumn("_year", F.col("year"))
+    found, _, _ = fit_trainings(ex, cen.CENTERED_FEATURES, LABEL, "_year", lambda years: [(years, C_CENTERED)],
+                                judged=lambda groups, year: False)
+    save_models(spark, {None: _saved(found[0])}, run_folder(spark, "centered_model", run))
+    publish(spark, {name: run_folder(spark, name, run) for name in ("centered_model", "centered_dictionaries")})
+
+
+def score_centered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every request with the published centered model, and publish the score file; reads no catches."""
+    run = new_run_id()
+    model = load_models(spark, published(spark, "centered_model"))[None]
+    codes = cen.Dictionaries.load(spark, published(spark, "centered_dictionaries"))
+    requests = cen.enriched_requests(spark, base_dir, codes, cen.centered_readings(spark, base_dir))
+    table = write_table(requests.select("id", model.probability().alias("score")), run_folder(spark, "centered_scores_table", run))
+    write_keyed_csv(table, run_folder(spark, "centered_scores", run), SCORE_HEADER, [F.col("id"), F.col("score")], "id")
+    publish(spark, {name: run_folder(spark, name, run) for name in ("centered_scores", "centered_scores_table")})
+    return table
+
+
+def centered_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's score by the centered model, which is saved first and then loaded for scoring."""
+    train_centered(spark, base_dir)
+    return score_centered(spark, base_dir)
+
+
 def leave_one_group_out_centered(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC of the centered model (C = 0.1) for each held-out year, without a refit or scores."""
     ex = cen.catches_enrich_centered(spark, base_dir).withColumn("_year", F.col("year"))
