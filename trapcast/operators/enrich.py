@@ -10,7 +10,7 @@ never multiplied. Offsets are calendar days, so a missing day gives null, never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapcast.functions.spatial import nearest_of, squared_distance
@@ -57,27 +57,36 @@ def offset_columns(measures: tuple[str, ...], offsets: tuple[int, ...],
     return [offset_name(m, o, zero_suffix) for o in offsets for m in measures]
 
 
-def widen_readings(readings: DataFrame, measures: tuple[str, ...], offsets: tuple[int, ...],
+def spread_offsets(found: DataFrame, key: tuple[str, ...], measures: tuple[str, ...], offsets: tuple[int, ...],
                    zero_suffix: str = "") -> DataFrame:
+    """``key`` and one column per (offset, measure), from one row for each key and ``_offset``."""
+    grouped = found.groupBy(*key).agg(
+        F.map_from_entries(F.collect_list(F.struct("_offset", F.struct(*measures)))).alias("_by_offset")
+    )
+    in_order = F.transform(F.array(*[F.lit(o) for o in offsets]), lambda o: F.try_element_at(F.col("_by_offset"), o))
+    return grouped.select(*key, in_order.alias("_in_order")).select(
+        *key,
+        *[F.col("_in_order")[i][m].alias(offset_name(m, o, zero_suffix)) for i, o in enumerate(offsets) for m in measures],
+    )
+
+
+def widen_readings(readings: DataFrame, measures: tuple[str, ...], offsets: tuple[int, ...],
+                   zero_suffix: str = "", known: Column | None = None) -> DataFrame:
     """(station_id, anchor) and one column per (offset, measure) of the reading on
     ``anchor + offset``.
 
     Each reading is exploded by the offsets and keyed by the date it serves; one grouped
     ``collect_list`` gathers at most ``len(offsets)`` readings per key (one per offset, since a
-    station has one reading a day), and a projection spreads them into columns.
+    station has one reading a day), and a projection spreads them into columns. Of a history of readings,
+    ``known`` tells which of them to show on a date ``anchor``.
     """
     exploded = readings.select(
-        "station_id", "reading_date", *measures,
+        "*",
         F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_offset"),
     ).withColumn("anchor", F.date_sub(F.col("reading_date"), F.col("_offset")))
-    grouped = exploded.groupBy("station_id", "anchor").agg(
-        F.map_from_entries(F.collect_list(F.struct("_offset", F.struct(*measures)))).alias("_by_offset")
-    )
-    in_order = F.transform(F.array(*[F.lit(o) for o in offsets]), lambda o: F.try_element_at(F.col("_by_offset"), o))
-    return grouped.select("station_id", "anchor", in_order.alias("_in_order")).select(
-        "station_id", "anchor",
-        *[F.col("_in_order")[i][m].alias(offset_name(m, o, zero_suffix)) for i, o in enumerate(offsets) for m in measures],
-    )
+    if known is not None:
+        exploded = exploded.where(known)
+    return spread_offsets(exploded, ("station_id", "anchor"), measures, offsets, zero_suffix)
 
 
 def written_wide(readings: DataFrame, measures: tuple[str, ...], offsets: tuple[int, ...], zero_suffix: str = "") -> DataFrame:

@@ -36,7 +36,7 @@ from trapcast.operators.models import LogisticFit, fit_boosted_trees as gbt_fit,
 from trapcast.operators.models import fit_mlp as mlp_fit
 from trapcast.operators.ordering import split_first
 from trapcast.operators.published import publish, published
-from trapcast.operators.saved import SavedModel, load_models, save_models
+from trapcast.operators.saved import SavedModel, load_models, save_models, season_probability
 from trapcast.operators.sinks import capitalized_boolean, read_keyed_csv, write_keyed_csv
 from trapcast.plans import centered as cen
 from trapcast.plans import enrichment
@@ -295,9 +295,8 @@ def score_seasons(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
     """Score every request with the model that ``train_seasons`` saved for its year; reads no catches."""
     models, year = load_models(spark, path), F.year("sample_date")
     requests = enrichment.requests_enrich_lagged(spark, base_dir)
-    of_season = lambda value: F.coalesce(*(F.when(year == s, value(m)) for s, m in models.items()), F.lit(None))
-    return requests.select("id", of_season(lambda m: F.lit(m.n_train)).cast("bigint").alias("n_train"),
-                           of_season(SavedModel.probability).cast("double").alias("score"))
+    n_train = F.coalesce(*(F.when(year == season, F.lit(m.n_train)) for season, m in models.items()), F.lit(None))
+    return requests.select("id", n_train.cast("bigint").alias("n_train"), season_probability(models, year).alias("score"))
 
 
 def season_ahead_scores(spark: SparkSession, base_dir: str) -> DataFrame:
