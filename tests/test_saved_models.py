@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from trapcast.operators.encode import next_codes
 from trapcast.operators.published import published
-from trapcast.operators.saved import SavedModel, load_models, save_models
+from trapcast.operators.saved import SavedModel, load_models, save_models, season_probability
 from trapcast.plans import centered, feed, models
 from trapcast.sources import tables
 
@@ -22,6 +24,11 @@ def test_loaded_model_scores_like_its_fit(spark, tmp_path):
     expected = models._apply(df, fit, stats, ["a", "b", "c"], True).select("id", "score").toPandas().set_index("id")
     found = df.select("id", loaded[2020].probability().alias("score")).toPandas().set_index("id")
     assert found["score"].to_dict() == pytest.approx(expected["score"].to_dict(), abs=1e-12)
+    by_year = season_probability(loaded | {2021: SavedModel(9, 0.5, {"a": (2.0, 1.0, 4.0)})}, F.col("year"))
+    years = df.join(spark.createDataFrame([(2018,), (2020,), (2021,), (2022,), (None,)], "year int")).select("id", "a", "year", by_year.alias("score"))
+    for r in years.collect():
+        own = {2020: found["score"][r.id], 2021: 1 / (1 + math.exp(-0.5 - (0 if r.a is None else 2 * (r.a - 1) / 4)))}.get(r.year)
+        assert r.score == (own if own is None else pytest.approx(own, abs=1e-12))
     assert df.where(loaded[2018].probability().isNotNull()).count() == 0 == loaded[2018].n_train
 
 
