@@ -8,6 +8,7 @@ import math
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from trapcast.config import FEED_MEASURES
@@ -152,3 +153,16 @@ def test_fixed_scores(spark, base):
         assert score == pytest.approx(asked[number]) and (above, below) == (score > 0.5, score < 0.5)
     wrong = sum((scores[c["sample_id"]] > 0.5) != c["virus_present"] for c in CATCHES)
     assert rows(models.error_count(spark, base)) == [(len(CATCHES), wrong)]
+
+
+def test_centered_fit_reads_the_weather_once_for_a_station_and_date(spark, base, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(examples, *_, **__):
+        raise Seen(examples.count(), examples.agg(F.sum(F.size("rows"))).first()[0] if "rows" in examples.columns else None)
+
+    monkeypatch.setattr(models, "fit_trainings", fit)
+    with pytest.raises(Seen) as seen:
+        models.train_centered(spark, base)
+    assert seen.value.args == (len({r["sample_date"] for r in CATCHES}), len(CATCHES))
