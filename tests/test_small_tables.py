@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from trapcast.config import FEED_MEASURES
-from trapcast.plans import centered, feed, models, samples
+from trapcast.plans import centered, feed, ingest, models, samples
 
 NOON = dt.datetime(2019, 7, 6, 12)
 DAY4, DAY5, LEAP = dt.date(2019, 7, 4), dt.date(2019, 7, 5), dt.date(2020, 2, 29)
@@ -166,3 +166,11 @@ def test_centered_fit_reads_the_weather_once_for_a_station_and_date(spark, base,
     with pytest.raises(Seen) as seen:
         models.train_centered(spark, base)
     assert seen.value.args == (len({r["sample_date"] for r in CATCHES}), len(CATCHES))
+
+
+def test_ingest_finds_the_distinct_catches_once(spark, base, monkeypatch):
+    written = []
+    write = ingest.write_table
+    monkeypatch.setattr(ingest, "write_table", lambda df, *more, **named: written.append(df._jdf.queryExecution().toString()) or write(df, *more, **named))
+    assert ingest.catches_ingest(spark, base).count() == len({r["sample_id"] for r in CATCHES if r["num_mosquitos"]})
+    assert sum("Aggregate" in plan for plan in written) == 1

@@ -37,8 +37,9 @@ def catches_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     raw = tables.read_table(spark, base_dir, tables.TRAP_CATCHES)
     columns = raw.columns
-    records = raw.dropDuplicates(["sample_id"]).withColumn("_problem", catch_problem())
     run = new_run_id()
+    # Both tables are cut from the distinct records, which are found once.
+    records = write_table(raw.dropDuplicates(["sample_id"]).withColumn("_problem", catch_problem()), run_folder(spark, "work/catches_checked", run))
     write_table(records.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "problem"),
                 run_folder(spark, "catches_quarantine", run))
     good = records.where(F.col("_problem").isNull()).drop("_problem").withColumn("year", F.year("sample_date"))
