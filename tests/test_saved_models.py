@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trapcast.operators.encode import next_codes
 from trapcast.operators.published import published
-from trapcast.operators.saved import SavedModel, load_models, save_models, season_probability
+from trapcast.operators.saved import SavedModel, load_models, save_models, season_probability, season_total
 from trapcast.plans import centered, feed, models
 from trapcast.sources import tables
 
@@ -32,6 +32,17 @@ def test_loaded_model_scores_like_its_fit(spark, tmp_path):
     assert df.where(loaded[2018].probability().isNotNull()).count() == 0 == loaded[2018].n_train
 
 
+def test_scores_by_season_do_not_grow_the_plan_with_seasons_and_know_shared_features(spark):
+    terms = {f"x{i}": (0.1 * i, 1.0, 2.0) for i in range(50)}
+    df = spark.createDataFrame([(2020, *(float(i) for i in range(50))), (2021, *([None] * 50))], "year int, " + ", ".join(f"{f} double" for f in terms))
+    seasons = {y: SavedModel(9, 0.1, terms) for y in range(2017, 2022)}
+    year, some = F.col("year"), [f"x{i}" for i in range(40)]
+    score = season_probability(seasons, year)
+    assert df.select(score)._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 10
+    parts = df.select("year", score.alias("score"), season_probability(seasons, year, season_total(seasons, year, some), [f"x{i}" for i in range(40, 50)]).alias("both"))
+    assert all(r.score == pytest.approx(r.both, abs=1e-12) for r in parts.collect())
+
+
 def test_requests_are_scored_by_models_of_earlier_years(spark, odd):
     found = models.season_ahead_scores(spark, odd).toPandas().set_index("id")
     requests = pd.read_parquet(f"{odd}/score_requests.parquet").set_index("id")
