@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from trapcast.operators import layout
 from trapcast.operators.joins import broadcast_if_small
 from trapcast.plans import enrichment
 
@@ -21,3 +22,9 @@ def test_sides_beyond_the_limit_are_joined_by_a_shuffle(spark):
 def test_late_weather_meets_requests_without_a_broadcast(spark, sf001):
     found = plan(enrichment.requests_to_rescore(spark, sf001))
     assert "SortMergeJoin" in found and "BroadcastExchange" not in found
+
+
+def test_large_tables_are_sorted_in_partitions_of_bounded_size(spark):
+    df = spark.range(1000).selectExpr("id", "id % 100 as day")
+    assert layout.dealt_by(df, ("id", "day"), 3 * layout.PARTITION_ROWS + 1).rdd.getNumPartitions() == 4
+    assert layout.dealt_by(df, ("id", "day"), layout.PARTITION_ROWS) is df
