@@ -93,6 +93,17 @@ def test_split_first_takes_an_exact_count(spark, fraction, round_up, expected):
     assert out.count() == 300
 
 
+def test_split_first_moves_no_rows_and_is_exact_among_copies(spark):
+    distinct = spark.range(300).withColumnRenamed("id", "k")
+    out = ordering.split_first(distinct, 5, ["k"], 0.33, "first")
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    position = ordering.seeded_positions(distinct, 5, ["k"], "p")
+    assert {r.k for r in out.where("first").collect()} == {r.k for r in position.where("p <= 99").collect()}
+    copies = spark.range(300).selectExpr("id % 3 as k")
+    found = ordering.split_first(copies, 5, ["k"], 0.5, "first").groupBy("first").count().collect()
+    assert {r["first"]: r["count"] for r in found} == {True: 150, False: 150}
+
+
 def test_dictionary_numbers_in_code_point_order(spark):
     values = ["b", "B", " a", "a", "b", None, "Z", "a"]
     df = spark.createDataFrame([(v,) for v in values], "s string")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from trapcast.session import ensure_checkpointing
 
+# Leading bits of a hash by which a split counts its rows first.
+SPLIT_BITS = 16
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -69,9 +71,28 @@ def seeded_positions(df: DataFrame, seed: int, key: list[str], out: str = "posit
 
 def split_first(df: DataFrame, seed: int, key: list[str], fraction: float, out: str,
                 round_up: bool = False) -> DataFrame:
-    """Flag exactly ``floor(fraction n)`` (or ``ceil``) rows that come first in the seeded order."""
-    positioned = seeded_positions(df, seed, key, "_pos")
-    total = positioned.count()
+    """Flag exactly ``floor(fraction n)`` (or ``ceil``) rows that come first in the seeded order.
+
+    The hash of the last flagged row is found by counting, so rows are neither sorted nor moved. Only where some rows
+    with that very hash are flagged and others not, such as copies of one row, are these ordered. ``df`` is read
+    several times: it must give the same rows each time, as tables do.
+    """
+    hashed = df.withColumn("_h", seeded_key(seed, *key))
+    part = F.shiftright("_h", 64 - SPLIT_BITS)
+    counts = sorted((r["part"], r["count"]) for r in hashed.groupBy(part.alias("part")).count().collect())
+    total = sum(n for _, n in counts)
     exact = Fraction(str(fraction)) * total  # 0.33 * 300 is 99, not 99.00000000000001
-    size = math.ceil(exact) if round_up else math.floor(exact)
-    return positioned.withColumn(out, F.col("_pos") <= F.lit(int(size))).drop("_pos")
+    left = math.ceil(exact) if round_up else math.floor(exact)
+    if left <= 0 or left >= total:
+        return df.withColumn(out, F.lit(left > 0))
+    for at, n in counts:
+        if left <= n:
+            break
+        left -= n
+    below = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = hashed.where(part == at).groupBy("_h").count().withColumn("_upto", F.sum("count").over(below))
+    last, n, upto = reached.where(F.col("_upto") >= left).orderBy("_h").first()
+    if upto == left:
+        return hashed.withColumn(out, F.col("_h") <= last).drop("_h")
+    tied = global_row_number(hashed.where(F.col("_h") == last), key, "_pos").withColumn(out, F.col("_pos") <= left - (upto - n))
+    return hashed.where(F.col("_h") != last).withColumn(out, F.col("_h") < last).unionByName(tied.drop("_pos")).drop("_h")
