@@ -12,7 +12,7 @@ from trapcast.functions.dates import parse_feed_date
 from trapcast.operators import quality, readings as rd
 from trapcast.operators.joins import broadcast_if_small
 from trapcast.operators.published import publish
-from trapcast.session import new_run_id, run_folder, write_table
+from trapcast.session import materialize, new_run_id, run_folder, write_table
 from trapcast.sources import feed as scans
 from trapcast.sources import tables
 
@@ -129,8 +129,8 @@ def _lagged_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fill_missing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows each station lacks on days its peer reported, copied from the peer."""
-    return rd.fill_missing_rows(_lagged_current(spark, base_dir), tables.stations(spark, base_dir),
-                                LAGGED.measures)
+    current = materialize(spark, _lagged_current(spark, base_dir), "work/readings_lagged_current")
+    return rd.fill_missing_rows(current, tables.stations(spark, base_dir), LAGGED.measures, current.count())
 
 
 def fill_from_peer(spark: SparkSession, base_dir: str) -> DataFrame:
