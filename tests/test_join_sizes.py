@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from trapcast.config import LAGGED
 from trapcast.operators import layout
 from trapcast.operators.joins import broadcast_if_small
+from trapcast.operators.readings import type_feed
 from trapcast.plans import enrichment
+from trapcast.sources import tables
 
 
 def plan(df) -> str:
@@ -28,3 +31,14 @@ def test_large_tables_are_sorted_in_partitions_of_bounded_size(spark):
     df = spark.range(1000).selectExpr("id", "id % 100 as day")
     assert layout.dealt_by(df, ("id", "day"), 3 * layout.PARTITION_ROWS + 1).rdd.getNumPartitions() == 4
     assert layout.dealt_by(df, ("id", "day"), layout.PARTITION_ROWS) is df
+
+
+def test_feed_lines_are_sorted_in_bounded_shares_alone(spark, sf001, monkeypatch):
+    feed, stations = tables.weather_feed(spark, sf001), tables.stations(spark, sf001)
+    expected = type_feed(feed, stations, LAGGED).readings
+    monkeypatch.setattr(layout, "PARTITION_ROWS", 500)
+    found = type_feed(feed, stations, LAGGED).readings
+    below = plan(found).split("REPARTITION_BY_NUM")[1]
+    assert "Sort" not in below
+    assert found.rdd.getNumPartitions() == -(-feed.count() // 500)
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
