@@ -6,7 +6,7 @@ from trapcast.config import LAGGED
 from trapcast.operators import layout
 from trapcast.operators.joins import broadcast_if_small
 from trapcast.operators.readings import type_feed
-from trapcast.plans import enrichment
+from trapcast.plans import enrichment, samples
 from trapcast.sources import tables
 
 
@@ -42,3 +42,13 @@ def test_feed_lines_are_sorted_in_bounded_shares_alone(spark, sf001, monkeypatch
     assert "Sort" not in below
     assert found.rdd.getNumPartitions() == -(-feed.count() // 500)
     assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_catches_are_written_by_year_in_bounded_shares(spark, sf001, monkeypatch):
+    written, write = [], samples.write_table
+    monkeypatch.setattr(layout, "PARTITION_ROWS", 5000)
+    monkeypatch.setattr(samples, "write_table", lambda df, *args, **more: written.append(df) or write(df, *args, **more))
+    catches = tables.trap_catches(spark, sf001)
+    found = samples.partition_by_year(spark, sf001)
+    assert found.agg({"n_rows": "sum"}).first()[0] == catches.count()
+    assert written[0].rdd.getNumPartitions() == -(-catches.count() // 5000)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trapcast.config import CENTERED_OFFSETS
 from trapcast.functions.dates import calendar_columns, iso_year, shift_days, week_arithmetic_day_of_year
 from trapcast.functions.species import canonical_trap, known_species, species_bit_columns
+from trapcast.operators.layout import dealt_by
 from trapcast.session import run_folder, write_table
 from trapcast.sources import tables
 
@@ -52,7 +53,9 @@ def positives_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def partition_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all catches partitioned by sample year; report each year's rows and positives."""
     c = tables.trap_catches(spark, base_dir).withColumn("year", F.year("sample_date"))
-    written = write_table(c, run_folder(spark, "catches_by_year"), partition_by=["year"])
+    # A task sorts its rows by year to write them, so large tables are dealt out in bounded shares first.
+    dealt = dealt_by(c, ("sample_id",), c.count())
+    written = write_table(dealt, run_folder(spark, "catches_by_year"), partition_by=["year"])
     return written.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("virus_present").cast("bigint").alias("positives")
     ).select(F.col("year").cast("int").alias("year"), "n_rows", "positives")
